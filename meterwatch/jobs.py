@@ -10,11 +10,16 @@ on, page, filters).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterwatch.plans import dlpd, recurrence, suspect
+from meterwatch.plans import dlpd, executive, recurrence, statistics, suspect, suspect_page
+from meterwatch.plans import files as landed
 from meterwatch.plans import facts as fact_builders
+from meterwatch.plans.inspections import inspections_by_month as _inspections_by_month
 from meterwatch.plans.inspections import latest_inspection as _latest_inspection
 from meterwatch.plans.warehouse import Facts
+from meterwatch.sources import catalog, sinks
+from meterwatch.vocab import DS_INSPECTIONS, DS_LOCATIONS, DS_POSTPAID, DS_PREPAID, DS_READINGS
 
 # Month the monitoring dashboards open on unless the caller names another one.
 REPORT_MONTH = "202603"
@@ -60,6 +65,10 @@ def latest_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def inspections_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _inspections_by_month(Facts(spark, data_dir).inspections)
+
+
 def latest_inspection_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return Facts(spark, data_dir).latest_values
 
@@ -268,3 +277,217 @@ def match_coverage_dlpd(spark: SparkSession, data_dir: str, month: str = REPORT_
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return dlpd.filter_options(Facts(spark, data_dir).prepaid)
+
+
+# --------------------------------------------------------------------------- executive
+
+
+
+def executive_kpis(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    f = Facts(spark, data_dir)
+    return executive.executive_kpis(f.readings, f.latest_inspection, month)
+
+
+def inspection_coverage(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    f = Facts(spark, data_dir)
+    return executive.inspection_coverage(f.readings, f.latest_inspection, month)
+
+
+def kpi_population(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    f = Facts(spark, data_dir)
+    return executive.kpi_population(f.prepaid, f.postpaid, f.readings, month)
+
+
+def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = Facts(spark, data_dir)
+    return executive.kpi_snapshot(f.dlpd_customer, f.suspect_detail, f.inspections)
+
+
+def customer_type_totals(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    f = Facts(spark, data_dir)
+    return executive.customer_type_totals(f.prepaid, f.postpaid, month)
+
+
+def customer_type_classes(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    f = Facts(spark, data_dir)
+    return executive.customer_type_classes(f.prepaid, f.postpaid, month)
+
+
+def pra_vs_pasca(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    return executive.pra_vs_pasca(Facts(spark, data_dir).readings, month)
+
+
+def concentration(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    return executive.concentration(Facts(spark, data_dir).readings, month)
+
+
+def priority_by_class(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    return executive.priority_by_class(Facts(spark, data_dir).readings, month)
+
+
+def priority_by_unitap(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    return executive.priority_by_unitap(Facts(spark, data_dir).readings, month)
+
+
+def exposure_share(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    return executive.exposure_share(Facts(spark, data_dir).readings, month)
+
+
+def insight_metrics(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    return executive.insight_metrics(Facts(spark, data_dir).readings, month)
+
+
+def merge_months(
+    spark: SparkSession, data_dir: str, months: tuple[str, ...] = ("202601", "202602", "202603")
+) -> DataFrame:
+    return executive.merge_months(Facts(spark, data_dir).readings, months)
+
+
+def executive_charts(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    f = Facts(spark, data_dir)
+    return executive.executive_charts(f.readings, f.latest_inspection, month)
+
+
+def suspect_analytics(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    f = Facts(spark, data_dir)
+    return suspect_page.suspect_analytics(f.readings, f.postpaid, month)
+
+
+# --------------------------------------------------------------------------- statistics
+
+
+def feature_table(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    return statistics.feature_table(Facts(spark, data_dir).readings, month)
+
+
+def correlation_target(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    return statistics.correlation_target(feature_table(spark, data_dir, month))
+
+
+def regression_target(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    return statistics.regression_target(feature_table(spark, data_dir, month))
+
+
+def feature_importance(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    return statistics.feature_importance(feature_table(spark, data_dir, month))
+
+
+def correlation_pairs(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    return statistics.correlation_pairs(Facts(spark, data_dir).readings, month)
+
+
+def regression_pairs(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    return statistics.regression_pairs(Facts(spark, data_dir).readings, month)
+
+
+def correlation_importance(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    return statistics.correlation_importance(Facts(spark, data_dir).readings, month)
+
+
+# --------------------------------------------------------------------------- landed files
+
+
+def classify_files_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.classify_files_by_header(Facts(spark, data_dir).landing.landed_files)
+
+
+def classify_files_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.classify_files_by_rules(Facts(spark, data_dir).landing.landed_files)
+
+
+def validate_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.validate_required_columns(Facts(spark, data_dir).landing.landed_files)
+
+
+def standardize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.standardize_headers(Facts(spark, data_dir).landing.landed_files)
+
+
+def file_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.file_months(Facts(spark, data_dir).landing.landed_files)
+
+
+def group_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.group_files(Facts(spark, data_dir).landing.landed_files)
+
+
+def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.rejected_files(Facts(spark, data_dir).landing.landed_files)
+
+
+def expand_file_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    land = Facts(spark, data_dir).landing
+    return landed.expand_file_months(land.billing_postpaid, land.billing_prepaid)
+
+
+# --------------------------------------------------------------------------- catalogue
+
+
+def _physical(f: Facts) -> dict[str, DataFrame]:
+    return {
+        DS_READINGS: f.readings,
+        DS_POSTPAID: f.postpaid,
+        DS_PREPAID: f.prepaid,
+        DS_INSPECTIONS: f.inspections,
+        DS_LOCATIONS: f.master,
+    }
+
+
+def list_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.list_months(_physical(Facts(spark, data_dir)))
+
+
+def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.dataset_overview(_physical(Facts(spark, data_dir)))
+
+
+def dataset_preview(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str = DS_POSTPAID,
+    month: str = REPORT_MONTH,
+    unitup: str = "64111",
+    limit: int = 900,
+) -> DataFrame:
+    df = _physical(Facts(spark, data_dir))[dataset]
+    return catalog.dataset_preview(df, {"MONTH": month, "UNITUP": unitup}, ["IDPEL", "MONTH", "NAMA", "DLPD"], limit)
+
+
+def dataset_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry rows of the five facts as a load would record them."""
+    parts = [catalog.registry_rows(name, df) for name, df in _physical(Facts(spark, data_dir)).items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def normalize_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    land = Facts(spark, data_dir).landing
+    cols = [
+        land.billing_postpaid.select(F.col("IDPEL").alias("RAW_ID")),
+        land.billing_prepaid.select(F.col("IDPEL").alias("RAW_ID")),
+        land.field_inspections.select(F.col("IDPEL").alias("RAW_ID")),
+        land.location_sources.select(F.col("IDPEL").alias("RAW_ID")),
+        land.meter_readings.select(F.col("LOCATION_CODE").alias("RAW_ID")),
+    ]
+    return catalog.normalize_ids(cols)
+
+
+def canonical_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.canonical_categories(Facts(spark, data_dir).landing.meter_readings)
+
+
+def parse_location_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.parse_location_coordinates(Facts(spark, data_dir).landing.location_sources)
+
+
+def export_csv(
+    spark: SparkSession,
+    data_dir: str,
+    month: str = REPORT_MONTH,
+    unitup: str = "64111",
+    columns: tuple[str, ...] = ("DLPD", "NAMA", "IDPEL"),
+) -> DataFrame:
+    """The rows an export of the postpaid fact writes (see `sinks.export_csv`)."""
+    return sinks.export_frame(Facts(spark, data_dir).postpaid, list(columns), {"MONTH": month, "UNITUP": unitup})

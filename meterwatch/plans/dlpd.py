@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from meterwatch.functions import in_box, number_or_null
 from meterwatch.plans.inspections import ORDER_FIELDS, with_billing_status
 from meterwatch.plans.recurrence import postpaid_repeat
-from meterwatch.plans.suspect import attach, best_master_pair
+from meterwatch.operators.scalar import attach
+from meterwatch.plans.suspect import best_master_pair
 from meterwatch.vocab import OPERATING_AREA, STATUS_FINDING, STATUS_NORMAL, STATUS_NOT_INSPECTED
 
 ALL_MONTH_SENTINELS = ("", "ALL", "__ALL_MONTHS__", "SEMUA BULAN")

@@ -89,3 +89,16 @@ def with_outcome(ids: DataFrame, latest: DataFrame, id_col: str = "LOCATION_CODE
     )
     joined = ids.join(right, ids[id_col] == right["_ID"], "left")
     return joined.withColumn("INSPECTED", F.col("_ID").isNotNull()).drop("_ID")
+
+
+def inspections_by_month(inspections: DataFrame) -> DataFrame:
+    """MONTH, N_ROWS (inspections), N_CUSTOMERS (distinct non-empty ids) per
+    inspection month; inspections without a time are left out."""
+    return (
+        inspections.where(F.col("MONTH").isNotNull())
+        .groupBy("MONTH")
+        .agg(
+            F.countDistinct("ID_P2TL").alias("N_ROWS"),
+            F.countDistinct(F.when(F.col("IDPEL") != "", F.col("IDPEL"))).alias("N_CUSTOMERS"),
+        )
+    )

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwatch.functions.months import month_window
-from meterwatch.plans.suspect import attach, history_slice
+from meterwatch.operators.scalar import attach
+from meterwatch.plans.suspect import history_slice
 
 
 def months_per_location(readings: DataFrame, month: str | None) -> DataFrame:

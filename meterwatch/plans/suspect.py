@@ -13,7 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterwatch.functions import fix_pair, in_box
+from meterwatch.functions import in_box
+from meterwatch.operators.scalar import attach
 from meterwatch.vocab import CATEGORIES, INSPECTED, NOT_INSPECTED, OPERATING_AREA, category_column_name
 
 FILTER_COLUMNS = ("UNITUPI", "UNITAP", "UNITUP", "TARIFF")
@@ -41,10 +42,6 @@ def history_slice(readings: DataFrame, month: str) -> DataFrame:
     return readings.where(F.col("MONTH") <= month)
 
 
-def distinct_locations(df: DataFrame) -> Column:
-    return F.countDistinct("LOCATION_CODE")
-
-
 def total_locations(readings: DataFrame, month: str, filters=None) -> DataFrame:
     """MONTH, TOTAL_LOCATIONS: distinct locations of the month (0 when none)."""
     return month_slice(readings, month, filters).agg(
@@ -284,17 +281,6 @@ def month_inspection(inspections: DataFrame, month: str) -> DataFrame:
     )
 
 
-def scalar(df: DataFrame) -> DataFrame:
-    """A one-row aggregate prepared for attaching to every row of another frame."""
-    return F.broadcast(df.withColumn("_one", F.lit(1)))
-
-
-def attach(rows: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Every row of `rows` with the columns of a one-row frame (a broadcast
-    equi-join on a constant: the right side is a single aggregated row)."""
-    return rows.withColumn("_one", F.lit(1)).join(scalar(one_row), "_one").drop("_one")
-
-
 def suspect_detail_page(
     readings: DataFrame, inspections: DataFrame, month: str, page: int = 1, size: int = 100, max_size: int = 500
 ) -> DataFrame:
