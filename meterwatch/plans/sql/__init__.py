@@ -25,13 +25,16 @@ def reference_sql(name: str) -> str:
     body = (HERE / f"{name}.sql").read_text().strip().rstrip(";")
     facts = _facts()
     used: list[str] = []
+    visiting: set[str] = set()
 
     def need(text: str) -> None:
+        code = re.sub(r"--[^\n]*", "", text)
         for fact, sql in facts.items():
-            if fact not in used and re.search(rf"\b{fact}\b", text):
-                need(sql)
-                if fact not in used:
-                    used.append(fact)
+            if fact in used or fact in visiting or not re.search(rf"\b{fact}\b", code):
+                continue
+            visiting.add(fact)
+            need(sql)
+            used.append(fact)
 
     need(body)
     if not used:
