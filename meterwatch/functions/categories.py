@@ -21,12 +21,18 @@ def canonical_category(c: Column | str) -> Column:
     standard name; otherwise the collapsed text (comma lists and unknown labels
     stay as they are). NULL stays NULL.
     """
-    collapsed = _collapsed(as_col(c))
+    raw = as_col(c).cast("string")
+    upper = F.upper(F.trim(raw))
+    collapsed = _collapsed(raw)
     lookup = F.create_map(
         *[x for name in CATEGORIES for x in (F.lit(name.replace(" ", "")), F.lit(name))]
     )
-    squeezed = F.regexp_replace(collapsed, " ", "")
-    return F.coalesce(F.try_element_at(lookup, squeezed), collapsed)
+    squeezed = F.replace(collapsed, F.lit(" "), F.lit(""))
+    # Most labels are already spelled as a standard name: answer those without
+    # running the white-space regex.
+    return F.when(upper.isin(*CATEGORIES), upper).otherwise(
+        F.coalesce(F.try_element_at(lookup, squeezed), collapsed)
+    )
 
 
 def is_standard_category(c: Column | str) -> Column:

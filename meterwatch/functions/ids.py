@@ -22,16 +22,22 @@ def normalize_id(c: Column | str) -> Column:
     Rules: trim; NULL becomes ''; digits followed by '.' and zeros lose the
     fraction; an integral number in scientific notation becomes its plain digits;
     anything else (non-integral numbers, other text) stays as trimmed. The rule is
-    idempotent.
+    idempotent, and the result is '' exactly when the trimmed input is blank
+    (`is_blank_id`), which lets filters test the cheap form.
+
+    The scientific-notation branch (a decimal parse) only runs for text holding
+    an 'E'; the common shapes cost one trim and one anchored regex.
     """
     t = F.trim(F.coalesce(as_col(c).cast("string"), F.lit("")))
+    plain = F.regexp_replace(t, _TRAILING_ZERO_FRACTION, "$1")
+    maybe_sci = (F.instr(t, "E") > 0) | (F.instr(t, "e") > 0)
     exact = t.try_cast("decimal(38,10)")
     integral = F.floor(exact)
-    sci_plain = F.when(
-        t.rlike(_SCIENTIFIC) & (exact == integral), integral.cast("string")
-    )
-    return (
-        F.when(t.rlike(_TRAILING_ZERO_FRACTION), F.regexp_extract(t, _TRAILING_ZERO_FRACTION, 1))
-        .when(sci_plain.isNotNull(), sci_plain)
-        .otherwise(t)
-    )
+    return F.when(
+        maybe_sci & t.rlike(_SCIENTIFIC) & (exact == integral), integral.cast("string")
+    ).otherwise(plain)
+
+
+def is_blank_id(c: Column | str) -> Column:
+    """True when the id normalises to '' (NULL or blank text), without normalising."""
+    return F.trim(F.coalesce(as_col(c).cast("string"), F.lit(""))) == ""

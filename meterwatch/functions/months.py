@@ -32,6 +32,11 @@ def month_of(ts: Column | str) -> Column:
     return F.date_format(as_col(ts), "yyyyMM")
 
 
+def has_period_name(file_name: Column | str) -> Column:
+    """True when the file name carries a readings period (cheaper than extracting it)."""
+    return F.coalesce(as_col(file_name).rlike(PERIOD_NAME_PATTERN), F.lit(False))
+
+
 def month_from_period_name(file_name: Column | str) -> Column:
     """Month of a readings file from the start date of its period, else NULL."""
     start = F.regexp_extract(as_col(file_name), PERIOD_NAME_PATTERN, 1)

@@ -23,6 +23,8 @@ from meterwatch.functions import (
     normalize_id,
     normalize_month,
 )
+from meterwatch.functions.ids import is_blank_id
+from meterwatch.functions.months import has_period_name
 from meterwatch.operators.dedup import first_per_key, last_per_key
 from meterwatch.operators.nearest import nearest_month_map
 
@@ -98,6 +100,22 @@ def clean_readings(raw: DataFrame) -> DataFrame:
     )
 
 
+def valid_readings(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
+    """Landed readings whose file names a period and whose code is not blank.
+
+    The test runs on the raw columns, so the filter Catalyst pushes below the
+    cleaning projection stays cheap (no copy of the cleaning expressions)."""
+    month_ok = has_period_name("SOURCE_FILE")
+    code_ok = ~is_blank_id("LOCATION_CODE")
+    raw = _observe(
+        raw,
+        observation,
+        _dropped(~month_ok, "dropped_no_month"),
+        _dropped(month_ok & ~code_ok, "dropped_no_id"),
+    )
+    return raw.where(month_ok & code_ok)
+
+
 def ingest_meter_readings(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
     """The readings fact: one row per kept reading, keyed by (SOURCE_FILE, ROW_NO).
 
@@ -106,15 +124,8 @@ def ingest_meter_readings(raw: DataFrame, observation: Observation | None = None
     (code, READ_DATE, trimmed SUSPECT_NAME) the first by (SOURCE_FILE, ROW_NO)
     wins, so exact copies vanish and a _REVISI resend loses to the original.
     """
-    clean = clean_readings(raw)
-    clean = _observe(
-        clean,
-        observation,
-        _dropped(F.col("MONTH").isNull(), "dropped_no_month"),
-        _dropped(F.col("MONTH").isNotNull() & (F.col("LOCATION_CODE") == ""), "dropped_no_id"),
-    )
-    kept = clean.where(F.col("MONTH").isNotNull() & (F.col("LOCATION_CODE") != ""))
-    first = first_per_key(kept, ["LOCATION_CODE", "READ_DATE", "_SUSPECT_KEY"], FILE_ORDER)
+    clean = clean_readings(valid_readings(raw, observation))
+    first = first_per_key(clean, ["LOCATION_CODE", "READ_DATE", "_SUSPECT_KEY"], FILE_ORDER)
     return first.select(*READINGS_COLUMNS)
 
 
@@ -124,9 +135,7 @@ def build_suspect_detail(raw: DataFrame) -> DataFrame:
     Unlike the readings fact, the last row per key wins (a _REVISI resend
     replaces the original) and SUSPECT_NAME is replaced by CATEGORY.
     """
-    clean = clean_readings(raw).where(
-        F.col("MONTH").isNotNull() & (F.col("LOCATION_CODE") != "")
-    )
+    clean = clean_readings(valid_readings(raw))
     last = last_per_key(clean, ["LOCATION_CODE", "READ_DATE", "CATEGORY"], FILE_ORDER)
     return last.select(
         "LOCATION_CODE", "READ_DATE", "LOCATION_NAME", "UNITUPI", "UNITAP", "UNITUP", "TARIFF",
@@ -223,14 +232,16 @@ def attach_nearest_coordinates(facts: DataFrame, master: DataFrame) -> DataFrame
 
 
 def _billing_base(raw: DataFrame, month_col: str, observation: Observation | None) -> DataFrame:
-    df = raw.withColumn("MONTH", normalize_month(month_col)).withColumn("IDPEL", normalize_id("IDPEL"))
-    df = _observe(
-        df,
+    month_ok = normalize_month(month_col).isNotNull()
+    id_ok = ~is_blank_id("IDPEL")
+    raw = _observe(
+        raw,
         observation,
-        _dropped(F.col("MONTH").isNull(), "dropped_no_month"),
-        _dropped(F.col("MONTH").isNotNull() & (F.col("IDPEL") == ""), "dropped_no_id"),
+        _dropped(~month_ok, "dropped_no_month"),
+        _dropped(month_ok & ~id_ok, "dropped_no_id"),
     )
-    kept = df.where(F.col("MONTH").isNotNull() & (F.col("IDPEL") != ""))
+    kept = raw.where(month_ok & id_ok)
+    kept = kept.withColumn("MONTH", normalize_month(month_col)).withColumn("IDPEL", normalize_id("IDPEL"))
     return first_per_key(kept, ["IDPEL", "MONTH"], FILE_ORDER)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterwatch.operators.dedup import first_per_key
-from meterwatch.plans.facts import FILE_ORDER, READINGS_COLUMNS, clean_readings
+from meterwatch.plans.facts import FILE_ORDER, READINGS_COLUMNS, clean_readings, valid_readings
 from meterwatch.sources.schemas import METER_READINGS
 from meterwatch.sources.sinks import read_table
 from meterwatch.streaming.common import landing_stream, publish_partitions, read_if_exists, run_batches
@@ -25,7 +25,7 @@ KEY = ("LOCATION_CODE", "READ_DATE", "_SUSPECT_KEY")
 def new_readings(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
     """Rows of a batch that become facts: valid rows, first per key within the
     batch, minus keys seen in earlier batches (NULL matches NULL)."""
-    clean = clean_readings(batch).where(F.col("MONTH").isNotNull() & (F.col("LOCATION_CODE") != ""))
+    clean = clean_readings(valid_readings(batch))
     first = first_per_key(clean, list(KEY), FILE_ORDER)
     if seen is None:
         return first
