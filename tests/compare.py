@@ -24,13 +24,13 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "__int__") and not isinstance(v, (bool, str)) and type(v).__name__ in ("Decimal",):
-        return round(float(v), 6)
+    if type(v).__name__ == "Decimal":
+        return float(v)
     return v
 
 
@@ -38,15 +38,19 @@ def _key(row):
     return tuple((x is None, str(type(x).__name__) if x is not None else "", x if x is not None else 0) for x in row)
 
 
+def _sort_key(row):
+    return repr(tuple(round(v, 4) if isinstance(v, float) else v for v in row))
+
+
 def rows_of_spark(df, columns):
-    return sorted((tuple(_norm(r[c]) for c in columns) for r in df.collect()), key=lambda r: repr(r))
+    return sorted((tuple(_norm(r[c]) for c in columns) for r in df.collect()), key=_sort_key)
 
 
 def rows_of_duck(con, sql, columns):
     res = con.execute(sql)
     names = [d[0] for d in res.description]
     idx = [names.index(c) for c in columns]
-    return sorted((tuple(_norm(r[i]) for i in idx) for r in res.fetchall()), key=lambda r: repr(r))
+    return sorted((tuple(_norm(r[i]) for i in idx) for r in res.fetchall()), key=_sort_key)
 
 
 def assert_same_rows(spark_df, con, sql, rel_tol=1e-6):
