@@ -214,15 +214,15 @@ def repeat_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_cohort(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
-    return recurrence.repeat_cohort(Facts(spark, data_dir).postpaid, month)
+    return recurrence.repeat_cohort(Facts(spark, data_dir).postpaid_core, month)
 
 
 def repeat_options(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
-    return recurrence.repeat_options(Facts(spark, data_dir).postpaid, dlpd.month_parameter(month))
+    return recurrence.repeat_options(Facts(spark, data_dir).postpaid_core, dlpd.month_parameter(month))
 
 
 def filter_repeat(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH, n: int = 3) -> DataFrame:
-    return recurrence.filter_repeat(Facts(spark, data_dir).postpaid, dlpd.month_parameter(month), n)
+    return recurrence.filter_repeat(Facts(spark, data_dir).postpaid_core, dlpd.month_parameter(month), n)
 
 
 # --------------------------------------------------------------------------- billing monitoring
@@ -230,19 +230,19 @@ def filter_repeat(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH,
 
 def dlpd_dashboard(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
     f = Facts(spark, data_dir)
-    return dlpd.dlpd_dashboard(f.postpaid, f.latest_values, dlpd.month_parameter(month))
+    return dlpd.dlpd_dashboard(f.postpaid_core, f.latest_values, dlpd.month_parameter(month))
 
 
 def dlpd_by_unit(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
     f = Facts(spark, data_dir)
-    return dlpd.dlpd_by_unit(f.postpaid, f.latest_values, dlpd.month_parameter(month))
+    return dlpd.dlpd_by_unit(f.postpaid_core, f.latest_values, dlpd.month_parameter(month))
 
 
 def dlpd_customers(
     spark: SparkSession, data_dir: str, month: str = REPORT_MONTH, page: int = 2, size: int = 50
 ) -> DataFrame:
     f = Facts(spark, data_dir)
-    return dlpd.dlpd_customers(f.postpaid, f.latest_values, month, page, size)
+    return dlpd.dlpd_customers(f.postpaid_core, f.latest_values, month, page, size)
 
 
 def dlpd_customers_filtered(
@@ -256,27 +256,27 @@ def dlpd_customers_filtered(
 ) -> DataFrame:
     f = Facts(spark, data_dir)
     return dlpd.dlpd_customers_filtered(
-        f.postpaid, f.latest_values, dlpd.month_parameter(month), search, outcome, {"UNITAP": unitap}, problem
+        f.postpaid_core, f.latest_values, dlpd.month_parameter(month), search, outcome, {"UNITAP": unitap}, problem
     )
 
 
 def dlpd_customer_detail(spark: SparkSession, data_dir: str, idpel: str = SAMPLE_ID) -> DataFrame:
     f = Facts(spark, data_dir)
-    return dlpd.dlpd_customer_detail(f.postpaid, f.inspections, idpel)
+    return dlpd.dlpd_customer_detail(f.postpaid_core, f.inspections, idpel)
 
 
 def dlpd_map(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
     f = Facts(spark, data_dir)
-    return dlpd.dlpd_map(f.postpaid, f.latest_values, f.latest_inspection, f.master, dlpd.month_parameter(month))
+    return dlpd.dlpd_map(f.postpaid_core, f.latest_values, f.latest_inspection, f.master, dlpd.month_parameter(month))
 
 
 def match_coverage_dlpd(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
     f = Facts(spark, data_dir)
-    return dlpd.match_coverage_dlpd(f.postpaid, f.master, dlpd.month_parameter(month))
+    return dlpd.match_coverage_dlpd(f.postpaid_core, f.master, dlpd.month_parameter(month))
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dlpd.filter_options(Facts(spark, data_dir).prepaid)
+    return dlpd.filter_options(Facts(spark, data_dir).prepaid_core)
 
 
 # --------------------------------------------------------------------------- executive
@@ -295,7 +295,7 @@ def inspection_coverage(spark: SparkSession, data_dir: str, month: str = REPORT_
 
 def kpi_population(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
     f = Facts(spark, data_dir)
-    return executive.kpi_population(f.prepaid, f.postpaid, f.readings, month)
+    return executive.kpi_population(f.prepaid_core, f.postpaid_core, f.readings, month)
 
 
 def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,12 +305,12 @@ def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_type_totals(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
     f = Facts(spark, data_dir)
-    return executive.customer_type_totals(f.prepaid, f.postpaid, month)
+    return executive.customer_type_totals(f.prepaid_core, f.postpaid_core, month)
 
 
 def customer_type_classes(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
     f = Facts(spark, data_dir)
-    return executive.customer_type_classes(f.prepaid, f.postpaid, month)
+    return executive.customer_type_classes(f.prepaid_core, f.postpaid_core, month)
 
 
 def pra_vs_pasca(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
@@ -350,7 +350,7 @@ def executive_charts(spark: SparkSession, data_dir: str, month: str = REPORT_MON
 
 def suspect_analytics(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
     f = Facts(spark, data_dir)
-    return suspect_page.suspect_analytics(f.readings, f.postpaid, month)
+    return suspect_page.suspect_analytics(f.readings, f.postpaid_core, month)
 
 
 # --------------------------------------------------------------------------- statistics
@@ -490,4 +490,4 @@ def export_csv(
     columns: tuple[str, ...] = ("DLPD", "NAMA", "IDPEL"),
 ) -> DataFrame:
     """The rows an export of the postpaid fact writes (see `sinks.export_csv`)."""
-    return sinks.export_frame(Facts(spark, data_dir).postpaid, list(columns), {"MONTH": month, "UNITUP": unitup})
+    return sinks.export_frame(Facts(spark, data_dir).postpaid_core, list(columns), {"MONTH": month, "UNITUP": unitup})

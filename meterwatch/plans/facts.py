@@ -245,12 +245,9 @@ def _billing_base(raw: DataFrame, month_col: str, observation: Observation | Non
     return first_per_key(kept, ["IDPEL", "MONTH"], FILE_ORDER)
 
 
-def ingest_billing_postpaid(
-    raw: DataFrame, master: DataFrame, observation: Observation | None = None
-) -> DataFrame:
-    """Postpaid anomaly list: one row per (IDPEL, MONTH = normalised THBLREK),
-    the first by (SOURCE_FILE, ROW_NO); UNITUPI from the first two characters of
-    UNITAP; coordinates from the nearest master snapshot."""
+def postpaid_core(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
+    """The postpaid fact without its coordinate columns: what every report that
+    does not place customers on a map needs, without the master join."""
     first = _billing_base(raw, "THBLREK", observation)
     text = ["NAMA", "ALAMAT", "UNITAP", "UNITUP", "DLPD", "DLPD_LM", "DLPD_FKM", "DLPD_KVARH", "DLPD_3BLN"]
     cleaned = first.select(
@@ -260,14 +257,20 @@ def ingest_billing_postpaid(
         clean_text("TARIF", upper=True).alias("TARIF"),
         "DAYA", "RPTAG", "PEMKWH", "JAMNYALA", "DLPD_TGLBACA", "SOURCE_FILE", "ROW_NO",
     )
-    return attach_nearest_coordinates(cleaned, master).select(*POSTPAID_COLUMNS)
+    return cleaned.select(*[c for c in POSTPAID_COLUMNS if c not in ("LATITUDE", "LONGITUDE")])
 
 
-def ingest_billing_prepaid(
+def ingest_billing_postpaid(
     raw: DataFrame, master: DataFrame, observation: Observation | None = None
 ) -> DataFrame:
-    """Prepaid anomaly list: one row per (IDPEL, MONTH = normalised THBL); the
-    row's own coordinates are replaced by the nearest master snapshot's."""
+    """Postpaid anomaly list: one row per (IDPEL, MONTH = normalised THBLREK),
+    the first by (SOURCE_FILE, ROW_NO); UNITUPI from the first two characters of
+    UNITAP; coordinates from the nearest master snapshot."""
+    return attach_nearest_coordinates(postpaid_core(raw, observation), master).select(*POSTPAID_COLUMNS)
+
+
+def prepaid_core(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
+    """The prepaid fact without its coordinate columns."""
     first = _billing_base(raw, "THBL", observation)
     text = ["NAMA", "ALAMAT", "UNITUPI", "UNITAP", "UNITUP", "KRITERIA", "MEREK_METER", "DLPD", "STATUS_PERIKSA"]
     cleaned = first.select(
@@ -277,7 +280,15 @@ def ingest_billing_prepaid(
         clean_text("KETERANGAN", upper=True).alias("KETERANGAN"),
         "DAYA", "BELI_TOKEN_AKHIR", "JML_P2TL", "SOURCE_FILE", "ROW_NO",
     )
-    return attach_nearest_coordinates(cleaned, master).select(*PREPAID_COLUMNS)
+    return cleaned.select(*[c for c in PREPAID_COLUMNS if c not in ("LATITUDE", "LONGITUDE")])
+
+
+def ingest_billing_prepaid(
+    raw: DataFrame, master: DataFrame, observation: Observation | None = None
+) -> DataFrame:
+    """Prepaid anomaly list: one row per (IDPEL, MONTH = normalised THBL); the
+    row's own coordinates are replaced by the nearest master snapshot's."""
+    return attach_nearest_coordinates(prepaid_core(raw, observation), master).select(*PREPAID_COLUMNS)
 
 
 # --------------------------------------------------------------------------- inspections

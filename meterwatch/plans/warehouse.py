@@ -38,6 +38,16 @@ class Facts:
     def prepaid(self) -> DataFrame:
         return F_.ingest_billing_prepaid(self.landing.billing_prepaid, self.master)
 
+    @cached_property
+    def postpaid_core(self) -> DataFrame:
+        """Postpaid fact rows without coordinates (no master join)."""
+        return F_.postpaid_core(self.landing.billing_postpaid)
+
+    @cached_property
+    def prepaid_core(self) -> DataFrame:
+        """Prepaid fact rows without coordinates (no master join)."""
+        return F_.prepaid_core(self.landing.billing_prepaid)
+
     @cached_property
     def inspections(self) -> DataFrame:
         return F_.ingest_field_inspections(self.landing.field_inspections)
