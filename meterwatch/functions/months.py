@@ -64,3 +64,59 @@ def month_label(month: Column | str) -> Column:
     mm = F.substring(m, 5, 2).try_cast("int")
     label = F.concat(F.element_at(names, mm), F.lit(" "), F.substring(m, 1, 4))
     return F.when((F.length(m) == 6) & mm.between(1, 12), label).otherwise(m)
+
+
+EXCEL_EPOCH = "1899-12-30"
+DATE_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "dd/MM/yyyy HH:mm:ss", "dd/MM/yyyy", "dd-MM-yyyy", "yyyyMMdd")
+
+
+def parse_timestamp(c: Column | str, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
+    """Mixed date text -> timestamp_ntz, NULL when unparsable: the first format
+    that parses wins; a bare number 1..100000 is an Excel serial day count
+    (days since 1899-12-30, fraction = time of day)."""
+    t = F.trim(as_col(c).cast("string"))
+    parsed = [F.try_to_timestamp(t, F.lit(f)).cast("timestamp_ntz") for f in formats]
+    serial = t.try_cast("double")
+    excel = F.when(
+        t.rlike(r"^\d+(\.\d+)?$") & serial.between(1, 100000),
+        F.timestamp_add("SECOND", F.round(serial * 86400).cast("long"), F.lit(EXCEL_EPOCH).cast("timestamp_ntz")),
+    )
+    return F.coalesce(excel, *parsed)
+
+
+def month_scope(read_date: Column | str, billing_month: Column | str) -> Column:
+    """Deduplication scope of a billing row: month of its read date, else its
+    normalised billing month, else ''."""
+    return F.coalesce(month_of(read_date), normalize_month(billing_month), F.lit(""))
+
+
+def resolve_row_month(
+    read_date: Column | None, thbl: Column | None, thblrek: Column | None, month: Column | None = None
+) -> Column:
+    """Month of a billing row from whichever period columns a file has.
+
+    When the read date lies within [first of the earlier, end of the later]
+    month of THBL..THBLREK (or of the one bound present), its own month;
+    otherwise MONTH, then THBLREK, then THBL (normalised); else ''. Columns a
+    file lacks are passed as None, so the fallback is chosen by column
+    presence, not per row.
+    """
+    bounds = [normalize_month(c) for c in (thbl, thblrek) if c is not None]
+    tail = [normalize_month(c) for c in (month, thblrek, thbl) if c is not None]
+    fallback = F.coalesce(*tail, F.lit("")) if tail else F.lit("")
+    if read_date is None or not bounds:
+        return fallback
+    lo = F.least(*bounds) if len(bounds) > 1 else bounds[0]
+    hi = F.greatest(*bounds) if len(bounds) > 1 else bounds[0]
+    start = F.to_date(F.concat(lo, F.lit("01")), "yyyyMMdd")
+    end = F.last_day(F.to_date(F.concat(hi, F.lit("01")), "yyyyMMdd"))
+    d = F.to_date(read_date)
+    inside = d.between(start, end)
+    return F.when(F.coalesce(inside, F.lit(False)), month_of(read_date)).otherwise(fallback)
+
+
+def latest_month(df, month_col: str = "MONTH") -> str | None:
+    """The greatest month key of a frame (one aggregated value), for reports
+    that default to the latest available month."""
+    row = df.agg(F.max(month_col).alias("m")).collect()[0]
+    return row["m"]
