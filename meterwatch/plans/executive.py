@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from meterwatch.functions import number_or_null
 from meterwatch.plans import recurrence, suspect
 from meterwatch.plans.inspections import with_outcome
+from meterwatch.operators.materialize import materialize
 from meterwatch.operators.scalar import attach
 from meterwatch.plans.suspect import history_slice, month_slice, rank_rows
 from meterwatch.vocab import NON_FINDING_DLPD, STATUS_FINDING, STATUS_NORMAL
@@ -311,13 +312,24 @@ def _long(df: DataFrame, chart: str, label: str, value: str, series: Column | No
     )
 
 
+PROFILE_COLUMNS = ("MONTH", "LOCATION_CODE", "CATEGORY", "UNITAP", "UNITUP", "TARIFF")
+
+
+def location_profile(readings: DataFrame, month: str) -> DataFrame:
+    """Distinct (MONTH, LOCATION_CODE, CATEGORY, UNITAP, UNITUP, TARIFF) up to
+    `month`: every distinct-location chart gives the same numbers on it as on
+    the readings, and it is far smaller (many readings per location and month)."""
+    return history_slice(readings, month).select(*PROFILE_COLUMNS).distinct()
+
+
 def executive_charts(readings: DataFrame, latest: DataFrame, month: str) -> DataFrame:
     """All chart frames of the executive page for one month in long form
     (CHART, LABEL, SERIES, VALUE).
 
-    The month's history slice is one shared subplan: every chart reads the same
-    fact scan, and Spark reuses the identical exchanges across the union."""
-    hist = history_slice(readings, month)
+    The charts share one month slice: the location profile up to the month is
+    materialised once (`materialize`) and every chart aggregates it, instead of
+    each chart re-reading and re-deduplicating the readings."""
+    hist = materialize(location_profile(readings, month))
     parts = [
         _long(suspect.by_classification(hist, month), "by_classification", "CATEGORY", "LOCATIONS"),
         _long(suspect.by_unitap(hist, month), "by_unitap", "UNITAP", "LOCATIONS"),
