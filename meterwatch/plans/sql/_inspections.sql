@@ -12,12 +12,20 @@ SELECT
     strftime(WAKTU_PERIKSA, '%Y%m') AS MONTH,
     WAKTU_PERIKSA,
     trim(coalesce(NAMA, '')) AS NAMA,
+    trim(coalesce(TARIF, '')) AS TARIF,
+    DAYA,
+    trim(coalesce(UNIT_UID, '')) AS UNITUPI,
+    trim(coalesce(UNIT_UP3, '')) AS UNITAP,
     trim(coalesce(UNIT_ULP, '')) AS UNITUP,
+    upper(trim(coalesce(DLPD, ''))) AS DLPD,
+    trim(coalesce(REGU, '')) AS REGU,
     upper(trim(coalesce(STATUS_KWH, ''))) AS STATUS_KWH,
     upper(trim(coalesce(UPDATE_STATUS, ''))) AS UPDATE_STATUS,
-    upper(trim(coalesce(DLPD, ''))) AS DLPD,
     trim(coalesce(NAMA_PETUGAS, '')) AS NAMA_PETUGAS,
     trim(coalesce(CATATAN, '')) AS CATATAN,
+    trim(coalesce(TINDAKLANJUT_PEMERIKSAAN, '')) AS TINDAKLANJUT_PEMERIKSAAN,
+    KWH_TS,
+    RUPIAH_TS,
     _LAT AS LATITUDE,
     _LON AS LONGITUDE,
     SOURCE_FILE, ROW_NO
