@@ -252,8 +252,22 @@ def merge_months(readings: DataFrame, months: Sequence[str]) -> DataFrame:
     return monthly.groupBy("DIMENSION", "VALUE").agg(F.sum("n").cast("bigint").alias("LOCATIONS_SUM"))
 
 
+PROFILE_COLUMNS = ("MONTH", "LOCATION_CODE", "CATEGORY", "UNITAP", "UNITUP", "TARIFF")
+
+
+def location_profile(readings: DataFrame, month: str) -> DataFrame:
+    """Distinct (MONTH, LOCATION_CODE, CATEGORY, UNITAP, UNITUP, TARIFF) up to
+    `month`: every distinct-location chart gives the same numbers on it as on
+    the readings, and it is far smaller (many readings per location and month)."""
+    return history_slice(readings, month).select(*PROFILE_COLUMNS).distinct()
+
+
 def insight_metrics(readings: DataFrame, month: str) -> DataFrame:
-    """Headline insights of the executive page (one row)."""
+    """Headline insights of the executive page (one row).
+
+    Six aggregates feed the row; they all read one materialised location
+    profile up to the month instead of re-deriving the readings six times."""
+    readings = materialize(location_profile(readings, month))
     cls = suspect.by_classification(readings, month)
     top_cat = cls.agg(
         F.min(F.struct((-F.col("LOCATIONS")).alias("n"), F.col("CATEGORY").alias("v")))["v"].alias("TOP_CATEGORY"),
@@ -312,16 +326,6 @@ def _long(df: DataFrame, chart: str, label: str, value: str, series: Column | No
     )
 
 
-PROFILE_COLUMNS = ("MONTH", "LOCATION_CODE", "CATEGORY", "UNITAP", "UNITUP", "TARIFF")
-
-
-def location_profile(readings: DataFrame, month: str) -> DataFrame:
-    """Distinct (MONTH, LOCATION_CODE, CATEGORY, UNITAP, UNITUP, TARIFF) up to
-    `month`: every distinct-location chart gives the same numbers on it as on
-    the readings, and it is far smaller (many readings per location and month)."""
-    return history_slice(readings, month).select(*PROFILE_COLUMNS).distinct()
-
-
 def executive_charts(readings: DataFrame, latest: DataFrame, month: str) -> DataFrame:
     """All chart frames of the executive page for one month in long form
     (CHART, LABEL, SERIES, VALUE).
