@@ -28,7 +28,8 @@ def test_build_facts_writes_every_table(spark):
     assert per_ds["suspect_anev"] == facts.readings.count()
     assert per_ds["pengecekan"] == facts.inspections.count()
     assert all(r.DROPPED_NO_MONTH is not None for r in rows if r.DATASET == "suspect_anev")
+    blank_periods = sum(1 for r in rows if r.PERIOD == "")
     # a second load replaces the registry rows of the pairs it wrote, nothing more
     registry2 = build_facts(spark, landing, out)
     assert registry2.count() == len(rows)
-    assert registry2.where(F.col("PERIOD") == "").count() == registry.where(F.col("PERIOD") == "").count()
+    assert registry2.where(F.col("PERIOD") == "").count() == blank_periods
