@@ -228,6 +228,17 @@ def attach_nearest_coordinates(facts: DataFrame, master: DataFrame) -> DataFrame
     return joined.drop("SNAPSHOT", "_SNAP", "_ID")
 
 
+def attach_month_coordinates(facts: DataFrame, master: DataFrame) -> DataFrame:
+    """LATITUDE / LONGITUDE of each (IDPEL, MONTH) row from the master snapshot
+    of the row's own month; rows whose month has no snapshot (or a blank month)
+    get NULL coordinates. Many-to-one on (MONTH, IDPEL)."""
+    coords = master.select(
+        F.col("MONTH").alias("_SNAP"), F.col("IDPEL").alias("_ID"), "LATITUDE", "LONGITUDE"
+    )
+    joined = facts.join(coords, (F.col("MONTH") == F.col("_SNAP")) & (F.col("IDPEL") == F.col("_ID")), "left")
+    return joined.drop("_SNAP", "_ID")
+
+
 # --------------------------------------------------------------------------- billing
 
 

@@ -49,3 +49,18 @@ def test_latest_values_skip_missing_fields(spark):
     assert r.UPDATE_STATUS == "DIPERIKSA"
     assert r.DLPD == "P I"
     assert r.LAST_TIME == t(2026, 2, 5)
+
+
+def test_id_sets_and_month_coordinates(spark):
+    from meterwatch.operators.sets import coverage, id_intersection
+    from meterwatch.plans.facts import attach_month_coordinates
+
+    a = spark.createDataFrame([("1",), ("2",), ("2",), ("3",)], "IDPEL string")
+    b = spark.createDataFrame([("2",), ("3",), ("4",)], "LOCATION_CODE string")
+    assert sorted(r.ID for r in id_intersection(a, b, "IDPEL", "LOCATION_CODE").collect()) == ["2", "3"]
+    c = coverage(a, b, "IDPEL", "LOCATION_CODE").collect()[0]
+    assert (c.MATCHED, c.UNMATCHED) == (2, 1)
+    facts = spark.createDataFrame([("1", "202501"), ("1", "202502"), ("2", "")], "IDPEL string, MONTH string")
+    master = spark.createDataFrame([("202501", "1", -5.0, 105.0)], "MONTH string, IDPEL string, LATITUDE double, LONGITUDE double")
+    out = {(r.IDPEL, r.MONTH): r.LATITUDE for r in attach_month_coordinates(facts, master).collect()}
+    assert out == {("1", "202501"): -5.0, ("1", "202502"): None, ("2", ""): None}
