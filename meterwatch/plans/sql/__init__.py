@@ -1,4 +1,4 @@
-"""Reference SQL for reports whose result plain SQL can state.
+"""Expected-result SQL for reports whose result plain SQL can state.
 
 Each `<report>.sql` file beside this module computes one report directly from
 the landed tables (registered as views under their table names) in DuckDB's
@@ -20,7 +20,7 @@ def _facts() -> dict[str, str]:
     return {p.stem[1:]: p.read_text().strip().rstrip(";") for p in _FACT_FILES}
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """Full SQL text of one report, with the facts it uses as CTEs."""
     body = (HERE / f"{name}.sql").read_text().strip().rstrip(";")
     facts = _facts()
@@ -45,6 +45,6 @@ def reference_sql(name: str) -> str:
     return f"WITH {ctes}\n{body}"
 
 
-def reference_queries() -> dict[str, str]:
-    """{report name: SQL} for every report with reference SQL."""
-    return {p.stem: reference_sql(p.stem) for p in sorted(HERE.glob("[!_]*.sql"))}
+def expected_queries() -> dict[str, str]:
+    """{report name: SQL} for every report with expected-result SQL."""
+    return {p.stem: expected_sql(p.stem) for p in sorted(HERE.glob("[!_]*.sql"))}
