@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterwatch.functions import month_of, normalize_id, normalize_month
 from meterwatch.operators.dedup import first_per_key
+from meterwatch.operators.materialize import materialize
 from meterwatch.plans.facts import FILE_ORDER, POSTPAID_COLUMNS, ingest_billing_postpaid
 from meterwatch.sources.schemas import BILLING_POSTPAID
 from meterwatch.sources.sinks import read_table
@@ -31,13 +32,27 @@ def scoped(batch: DataFrame) -> DataFrame:
     )
 
 
+def _scope_key(scope) -> "F.Column":
+    # '' would come back as NULL from a partition folder name
+    return F.when(scope == "", F.lit("-")).otherwise(scope)
+
+
 def dedup_first_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_path: str) -> None:
+    """First rows of a batch whose (IDPEL, SCOPE) no earlier batch kept. The
+    output is partitioned by scope, so only the scopes the batch carries are
+    read back (partition pruning), not the whole history."""
     rows = first_per_key(scoped(batch), ["IDPEL", "SCOPE"], FILE_ORDER).select(*DEDUP_COLUMNS)
+    rows = materialize(rows.withColumn("SCOPE_KEY", _scope_key(F.col("SCOPE"))))
     stored = read_if_exists(spark, out_path)
     if stored is not None:
-        seen = stored.where(F.col("BATCH_ID") < batch_id).select("IDPEL", "SCOPE")
+        scopes = touched_values(rows, "SCOPE_KEY")
+        seen = (
+            stored.withColumn("SCOPE_KEY", F.col("SCOPE_KEY").cast("string"))
+            .where(F.col("SCOPE_KEY").isin(*scopes) & (F.col("BATCH_ID") < batch_id))
+            .select("IDPEL", "SCOPE")
+        )
         rows = rows.join(seen, ["IDPEL", "SCOPE"], "left_anti")
-    publish_partitions(rows.withColumn("BATCH_ID", F.lit(batch_id)), out_path, ["BATCH_ID"])
+    publish_partitions(rows.withColumn("BATCH_ID", F.lit(batch_id)), out_path, ["SCOPE_KEY", "BATCH_ID"])
 
 
 def stream_dedup_first(
