@@ -27,7 +27,7 @@ def repeat_frequency(readings: DataFrame, month: str) -> DataFrame:
     return n.groupBy(F.col("N").alias("N_MONTHS")).agg(F.count(F.lit(1)).alias("LOCATIONS"))
 
 
-def _repeat_totals(n: DataFrame, n_col: str = "N"):
+def _repeat_totals(n_col: str = "N"):
     return (
         F.count(F.lit(1)).alias("TOTAL_LOCATIONS"),
         F.count(F.when(F.col(n_col) > 1, 1)).alias("REPEAT_LOCATIONS"),
@@ -41,14 +41,14 @@ def _pct(num, den):
 
 def repeat_summary(readings: DataFrame, month: str) -> DataFrame:
     """TOTAL_LOCATIONS, REPEAT_LOCATIONS, REPEAT_OCCURRENCES, REPEAT_RATE_PCT."""
-    t = months_per_location(readings, month).agg(*_repeat_totals(None))
+    t = months_per_location(readings, month).agg(*_repeat_totals())
     return t.withColumn("REPEAT_RATE_PCT", _pct(F.col("REPEAT_LOCATIONS"), F.col("TOTAL_LOCATIONS")))
 
 
 def repeat_intensity(readings: DataFrame, month: str) -> DataFrame:
     """Totals plus AVG_OCCURRENCES per repeat location and MAX_MONTHS."""
     n = months_per_location(readings, month)
-    t = n.agg(*_repeat_totals(n), F.coalesce(F.max("N"), F.lit(0)).cast("bigint").alias("MAX_MONTHS"))
+    t = n.agg(*_repeat_totals(), F.coalesce(F.max("N"), F.lit(0)).cast("bigint").alias("MAX_MONTHS"))
     avg = F.when(F.col("REPEAT_LOCATIONS") > 0, F.col("REPEAT_OCCURRENCES") / F.col("REPEAT_LOCATIONS")).otherwise(0.0)
     return t.select(
         "TOTAL_LOCATIONS", "REPEAT_LOCATIONS", "REPEAT_OCCURRENCES", avg.alias("AVG_OCCURRENCES"), "MAX_MONTHS"

@@ -1,6 +1,5 @@
 """Landed-file header detection, standardisation and classification."""
 
-from pyspark.sql import functions as F
 
 from meterwatch.plans.files import (
     classify_files_by_header,

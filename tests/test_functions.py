@@ -1,6 +1,5 @@
 """Literal cases for the Column cleaners."""
 
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F

@@ -16,7 +16,6 @@ from meterwatch.plans.facts import (
 from meterwatch.sources.landing import read_landed
 from meterwatch.streaming.billing import (
     DEDUP_COLUMNS,
-    dedup_first_batch,
     read_dedup_table,
     read_postpaid_table,
     scoped,
