@@ -67,3 +67,67 @@ class Facts:
     @cached_property
     def latest_values(self) -> DataFrame:
         return latest_inspection_values(self.landing.field_inspections)
+
+
+class WrittenFacts(Facts):
+    """Facts read from a warehouse folder written by `plans.build.build_facts`.
+
+    Reports take the same properties, but each fact is a scan of month
+    partitions, so a month filter prunes partitions and no dedup shuffle runs
+    at query time. Derived views without a table of their own (latest
+    inspection per id, column-wise latest values) are computed from the written
+    inspections."""
+
+    def __init__(self, spark: SparkSession, warehouse_dir: str, landing_dir: str | None = None):
+        self.spark = spark
+        self.warehouse_dir = warehouse_dir
+        self.landing = Landing(spark, landing_dir) if landing_dir else None
+
+    def _table(self, name: str, text_partitions: tuple[str, ...] = ("MONTH",)) -> DataFrame:
+        import os
+
+        from meterwatch.sources.sinks import read_table
+
+        return read_table(self.spark, os.path.join(self.warehouse_dir, name), text_partitions)
+
+    @cached_property
+    def readings(self) -> DataFrame:
+        return self._table("readings").select(*F_.READINGS_COLUMNS)
+
+    @cached_property
+    def master(self) -> DataFrame:
+        return self._table("location_master").select(*F_.MASTER_COLUMNS)
+
+    @cached_property
+    def postpaid(self) -> DataFrame:
+        return self._table("billing_postpaid").select(*F_.POSTPAID_COLUMNS)
+
+    @cached_property
+    def prepaid(self) -> DataFrame:
+        return self._table("billing_prepaid").select(*F_.PREPAID_COLUMNS)
+
+    @cached_property
+    def postpaid_core(self) -> DataFrame:
+        return self.postpaid.drop("LATITUDE", "LONGITUDE")
+
+    @cached_property
+    def prepaid_core(self) -> DataFrame:
+        return self.prepaid.drop("LATITUDE", "LONGITUDE")
+
+    @cached_property
+    def inspections(self) -> DataFrame:
+        return self._table("inspections").select(*F_.INSPECTION_COLUMNS)
+
+    @cached_property
+    def suspect_detail(self) -> DataFrame:
+        return self._table("suspect_detail", ("MONTH_KEY",))
+
+    @cached_property
+    def dlpd_customer(self) -> DataFrame:
+        return self._table("dlpd_customer", ("MONTH_KEY",))
+
+    @cached_property
+    def latest_values(self) -> DataFrame:
+        if self.landing is None:
+            raise ValueError("column-wise latest values need the landed inspection rows (landing_dir)")
+        return latest_inspection_values(self.landing.field_inspections)

@@ -33,3 +33,29 @@ def test_build_facts_writes_every_table(spark):
     registry2 = build_facts(spark, landing, out)
     assert registry2.count() == len(rows)
     assert registry2.where(F.col("PERIOD") == "").count() == blank_periods
+
+
+def test_reports_on_written_facts_equal_lazy_facts(spark):
+    from meterwatch.plans import dlpd, executive, recurrence, suspect
+    from meterwatch.plans.warehouse import WrittenFacts
+
+    landing = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="warehouse-")
+    build_facts(spark, landing, out)
+    lazy, written = Facts(spark, landing), WrittenFacts(spark, out, landing)
+
+    def same(a, b):
+        key = repr
+        assert sorted(map(tuple, a.collect()), key=key) == sorted(map(tuple, b.collect()), key=key)
+
+    month = "202603"
+    same(suspect.by_classification(lazy.readings, month), suspect.by_classification(written.readings, month))
+    same(recurrence.repeat_summary(lazy.readings, month), recurrence.repeat_summary(written.readings, month))
+    same(executive.executive_kpis(lazy.readings, lazy.latest_inspection, month),
+         executive.executive_kpis(written.readings, written.latest_inspection, month))
+    same(dlpd.dlpd_dashboard(lazy.postpaid_core, lazy.latest_values, month),
+         dlpd.dlpd_dashboard(written.postpaid_core, written.latest_values, month))
+    same(executive.kpi_snapshot(lazy.dlpd_customer, lazy.suspect_detail, lazy.inspections),
+         executive.kpi_snapshot(written.dlpd_customer, written.suspect_detail, written.inspections))
+    plan = suspect.by_classification(written.readings, month)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(MONTH" in plan
