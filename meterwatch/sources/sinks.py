@@ -61,32 +61,55 @@ def partition_file_counts(spark: SparkSession, path: str, partition_col: str = "
     return df.groupBy(partition_col).agg(F.countDistinct("_f").cast("int").alias("N_FILES"))
 
 
+def files_for_size(spark: SparkSession, path: str, partition_col: str = "MONTH", target_bytes: int = 1 << 30) -> dict[str, int]:
+    """Files per partition so that each compacted file holds about
+    `target_bytes` of the current data (at least one). Sizes come from file
+    metadata; the result has one entry per partition (a calendar-bounded map)."""
+    meta = spark.read.parquet(path).select(
+        F.col(partition_col).cast("string").alias("p"), F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s")
+    ).distinct()
+    sizes = meta.groupBy("p").agg(F.sum("s").alias("bytes")).collect()
+    return {r.p: max(1, -(-int(r.bytes) // target_bytes)) for r in sizes}
+
+
 def compact_months(
     spark: SparkSession,
     source_path: str,
     target_path: str,
     partition_col: str = "MONTH",
-    files_per_partition: int | Mapping[str, int] = 1,
+    files_per_partition: int | Mapping[str, int] | str = 1,
     compression: str = "zstd",
 ) -> dict:
     """Rewrite a month-partitioned table into `target_path` with few files per
     month (default one), columns merged by name (missing -> NULL).
 
     The copy is a new table; the source stays as it is until the caller swaps
-    the two. For large months pass `files_per_partition` (an int or a per-month
-    mapping): rows are spread over that many files per month with a salt, so a
-    large month is written by several tasks instead of one.
+    the two. For large months pass `files_per_partition` as an int, a
+    per-month mapping, or "auto" (about 1 GiB per file, see `files_for_size`):
+    rows are spread over that many files per month with a salt, so a large
+    month is written by several tasks instead of one.
     """
+    if files_per_partition == "auto":
+        files_per_partition = files_for_size(spark, source_path, partition_col)
     df = spark.read.option("mergeSchema", "true").parquet(source_path)
-    if isinstance(files_per_partition, int):
-        n = F.lit(files_per_partition)
-    else:
+    n = F.lit(files_per_partition) if isinstance(files_per_partition, int) else None
+    key = F.col(partition_col).cast("string")
+    if not isinstance(files_per_partition, int):
         n = F.coalesce(
-            F.element_at(F.create_map(*[x for k, v in files_per_partition.items() for x in (F.lit(k), F.lit(v))]), F.col(partition_col)),
+            F.try_element_at(
+                F.create_map(*[x for k, v in files_per_partition.items() for x in (F.lit(str(k)), F.lit(int(v)))]), key
+            ),
             F.lit(1),
         )
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(*[c for c in df.columns if c != partition_col]), n))
-    out = salted.repartition(partition_col, "_salt").drop("_salt")
+    # An explicit partition count keeps adaptive execution from merging the
+    # (month, salt) groups back into a single task.
+    months = [r[0] for r in df.select(key).distinct().collect()]
+    if isinstance(files_per_partition, int):
+        total = files_per_partition * max(len(months), 1)
+    else:
+        total = sum(int(files_per_partition.get(m, 1)) for m in months) or 1
+    out = salted.repartition(total, partition_col, "_salt").drop("_salt")
     obs = Observation("compact")
     (
         out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")

@@ -75,3 +75,18 @@ def test_export_keeps_table_column_order_and_rejects_unknown_columns(spark):
         assert lines[0] == "IDPEL,DLPD"
         data += lines[1:]
     assert data == ["1,5"]
+
+
+def test_compaction_spreads_large_months(spark):
+    from meterwatch.sources.sinks import files_for_size
+
+    base = tempfile.mkdtemp(prefix="compact-")
+    src, dst = os.path.join(base, "src"), os.path.join(base, "dst")
+    rows = [("202501" if i % 4 else "202502", str(i), f"name-{i}", str(i % 7)) for i in range(4000)]
+    spark.createDataFrame(rows, SCHEMA).repartition(4).write.partitionBy("MONTH").parquet(src)
+    sizes = files_for_size(spark, src, target_bytes=1)
+    assert set(sizes) == {"202501", "202502"} and all(v > 1 for v in sizes.values())
+    compact_months(spark, src, dst, files_per_partition={"202501": 3})
+    counts = {str(r.MONTH): r.N_FILES for r in partition_file_counts(spark, dst).collect()}
+    assert counts["202502"] == 1 and 1 < counts["202501"] <= 3
+    assert read_table(spark, dst).count() == len(rows)
