@@ -295,7 +295,10 @@ def suspect_detail_page(
     order = [F.col("READ_DATE").desc_nulls_last(), F.col("LOCATION_CODE"), F.col("SOURCE_FILE"), F.col("ROW_NO")]
     cut = m.orderBy(*order).offset((page - 1) * size).limit(size)
     cut = cut.withColumn("POS", (F.row_number().over(Window.orderBy(*order)) + (page - 1) * size).cast("int"))
-    insp = month_inspection(inspections, month)
+    # Only the page's locations (at most `max_size` ids, broadcast) meet the
+    # month's inspections, before their latest row is chosen.
+    page_ids = F.broadcast(cut.select(F.col("LOCATION_CODE").alias("IDPEL")).distinct())
+    insp = month_inspection(inspections.join(page_ids, "IDPEL", "left_semi"), month)
     joined = cut.join(insp.withColumnRenamed("IDPEL", "LOCATION_CODE"), "LOCATION_CODE", "left")
     total = m.agg(F.count(F.lit(1)).alias("TOTAL"))
     out = attach(joined, total).select(
