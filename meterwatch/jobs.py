@@ -17,6 +17,7 @@ from meterwatch.plans import files as landed
 from meterwatch.plans import facts as fact_builders
 from meterwatch.plans.inspections import inspections_by_month as _inspections_by_month
 from meterwatch.plans.inspections import latest_inspection as _latest_inspection
+from meterwatch.plans.inspections import team_workload as _team_workload
 from meterwatch.plans.warehouse import Facts
 from meterwatch.sources import catalog, sinks
 from meterwatch.vocab import DS_INSPECTIONS, DS_LOCATIONS, DS_POSTPAID, DS_PREPAID, DS_READINGS
@@ -69,6 +70,11 @@ def inspections_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return _inspections_by_month(Facts(spark, data_dir).inspections)
 
 
+def inspection_team_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inspections, customers, officers and findings per team and month."""
+    return _team_workload(Facts(spark, data_dir).inspections)
+
+
 def latest_inspection_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return Facts(spark, data_dir).latest_values
 
@@ -233,6 +239,13 @@ def dlpd_dashboard(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH
     return dlpd.dlpd_dashboard(f.postpaid_core, f.latest_values, dlpd.month_parameter(month))
 
 
+def prepaid_dashboard(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    """Inspection progress of a month's prepaid anomaly customers (same measures
+    as the postpaid dashboard)."""
+    f = Facts(spark, data_dir)
+    return dlpd.dlpd_dashboard(f.prepaid_core, f.latest_values, dlpd.month_parameter(month))
+
+
 def dlpd_by_unit(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
     f = Facts(spark, data_dir)
     return dlpd.dlpd_by_unit(f.postpaid_core, f.latest_values, dlpd.month_parameter(month))

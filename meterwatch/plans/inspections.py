@@ -102,3 +102,24 @@ def inspections_by_month(inspections: DataFrame) -> DataFrame:
             F.countDistinct(F.when(F.col("IDPEL") != "", F.col("IDPEL"))).alias("N_CUSTOMERS"),
         )
     )
+
+
+def team_workload(inspections: DataFrame) -> DataFrame:
+    """MONTH, REGU, INSPECTIONS, CUSTOMERS, OFFICERS, FINDINGS, FINDING_RATE_PCT:
+    inspection volume per team and month; a finding is an inspection whose DLPD
+    class is not blank, '0', 'NAN', 'NONE' or 'NORMAL'. Inspections without a
+    time are left out; a blank team is its own group ('')."""
+    from meterwatch.vocab import NON_FINDING_DLPD
+
+    finding = ~F.upper(F.trim(F.coalesce("DLPD", F.lit("")))).isin(*NON_FINDING_DLPD)
+    agg = (
+        inspections.where(F.col("MONTH").isNotNull())
+        .groupBy("MONTH", "REGU")
+        .agg(
+            F.count(F.lit(1)).alias("INSPECTIONS"),
+            F.countDistinct(F.when(F.col("IDPEL") != "", F.col("IDPEL"))).alias("CUSTOMERS"),
+            F.countDistinct(F.when(F.col("NAMA_PETUGAS") != "", F.col("NAMA_PETUGAS"))).alias("OFFICERS"),
+            F.count(F.when(finding, 1)).alias("FINDINGS"),
+        )
+    )
+    return agg.withColumn("FINDING_RATE_PCT", F.col("FINDINGS") / F.col("INSPECTIONS") * 100.0)
