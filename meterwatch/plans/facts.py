@@ -209,14 +209,16 @@ def build_location_master(raw: DataFrame) -> DataFrame:
     return best.select(*MASTER_COLUMNS)
 
 
-def attach_nearest_coordinates(facts: DataFrame, master: DataFrame) -> DataFrame:
+def attach_nearest_coordinates(facts: DataFrame, master: DataFrame, months: DataFrame | None = None) -> DataFrame:
     """LATITUDE / LONGITUDE of each (IDPEL, MONTH) row from the master snapshot
     nearest to MONTH; NULL when that snapshot lacks the id.
 
     The month map is bounded by the calendar, so it is broadcast; the master join
-    is keyed by (snapshot, id) and many-to-one.
+    is keyed by (snapshot, id) and many-to-one. `months` (a MONTH column, a
+    superset of the facts' months is fine) lets the caller supply the month list
+    from a cheaper source than the deduplicated facts.
     """
-    month_map = nearest_month_map(facts.select("MONTH"), master.select("MONTH"))
+    month_map = nearest_month_map(months if months is not None else facts.select("MONTH"), master.select("MONTH"))
     coords = master.select(
         F.col("MONTH").alias("_SNAP"), F.col("IDPEL").alias("_ID"), "LATITUDE", "LONGITUDE"
     )
@@ -277,7 +279,8 @@ def ingest_billing_postpaid(
     """Postpaid anomaly list: one row per (IDPEL, MONTH = normalised THBLREK),
     the first by (SOURCE_FILE, ROW_NO); UNITUPI from the first two characters of
     UNITAP; coordinates from the nearest master snapshot."""
-    return attach_nearest_coordinates(postpaid_core(raw, observation), master).select(*POSTPAID_COLUMNS)
+    months = raw.select(normalize_month("THBLREK").alias("MONTH"))
+    return attach_nearest_coordinates(postpaid_core(raw, observation), master, months).select(*POSTPAID_COLUMNS)
 
 
 def prepaid_core(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
@@ -299,7 +302,8 @@ def ingest_billing_prepaid(
 ) -> DataFrame:
     """Prepaid anomaly list: one row per (IDPEL, MONTH = normalised THBL); the
     row's own coordinates are replaced by the nearest master snapshot's."""
-    return attach_nearest_coordinates(prepaid_core(raw, observation), master).select(*PREPAID_COLUMNS)
+    months = raw.select(normalize_month("THBL").alias("MONTH"))
+    return attach_nearest_coordinates(prepaid_core(raw, observation), master, months).select(*PREPAID_COLUMNS)
 
 
 # --------------------------------------------------------------------------- inspections
