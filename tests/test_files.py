@@ -15,6 +15,7 @@ SCHEMA = "FILE_ID long, FILE_NAME string, SHEET_NAME string, LANDED_AT timestamp
 
 
 def landed(spark, rows):
+    """Landed-file catalogue rows; every file name and sheet row here is made up for the test."""
     return spark.createDataFrame([(i, n, "Sheet1", None, 1, lead) for i, (n, lead) in enumerate(rows)], SCHEMA)
 
 
