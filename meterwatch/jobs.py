@@ -251,6 +251,11 @@ def dlpd_by_unit(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH)
     return dlpd.dlpd_by_unit(f.postpaid_core, f.latest_values, dlpd.month_parameter(month))
 
 
+def dlpd_unit_trend(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    f = Facts(spark, data_dir)
+    return dlpd.dlpd_unit_trend(f.postpaid_core, f.latest_values, month)
+
+
 def dlpd_customers(
     spark: SparkSession, data_dir: str, month: str = REPORT_MONTH, page: int = 2, size: int = 50
 ) -> DataFrame:

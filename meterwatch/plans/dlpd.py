@@ -208,3 +208,18 @@ def filter_options(prepaid: DataFrame, fields=FILTER_FIELDS) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(f).alias("FIELD"), F.col(f).cast("string").alias("VALUE")) for f in fields])).alias("p")
     ).select("p.FIELD", "p.VALUE")
     return pairs.where(F.col("VALUE").isNotNull() & (F.trim("VALUE") != "")).distinct()
+
+
+def dlpd_unit_trend(postpaid: DataFrame, values: DataFrame, month: str, months: int = 12) -> DataFrame:
+    """MONTH, UNITUP, TOTAL, INSPECTED, INSPECTED_PCT for the `months` calendar
+    months ending at `month`: postpaid anomaly customers per service unit and
+    how many of them have an inspection (of any date)."""
+    from meterwatch.functions.months import month_window
+
+    first, last = month_window(month, months)
+    rows = postpaid.where((F.col("MONTH") >= first) & (F.col("MONTH") <= last)).select("MONTH", "UNITUP", "IDPEL")
+    c = with_billing_status(rows, values, keep=()).groupBy("MONTH", "UNITUP").agg(
+        F.countDistinct("IDPEL").alias("TOTAL"),
+        F.countDistinct(F.when(F.col("STATUS") != STATUS_NOT_INSPECTED, F.col("IDPEL"))).alias("INSPECTED"),
+    )
+    return c.withColumn("INSPECTED_PCT", _pct(F.col("INSPECTED"), F.col("TOTAL")))
