@@ -251,6 +251,24 @@ def dlpd_by_unit(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH)
     return dlpd.dlpd_by_unit(f.postpaid_core, f.latest_values, dlpd.month_parameter(month))
 
 
+def dlpd_customers_page(
+    spark: SparkSession,
+    data_dir: str,
+    month: str = REPORT_MONTH,
+    page: int = 1,
+    size: int = 50,
+    search: str = "ra",
+    outcome: str = "",
+    unitap: str = "",
+    problem: str = "",
+    repeat: int | None = 2,
+) -> DataFrame:
+    f = Facts(spark, data_dir)
+    return dlpd.dlpd_customers_page(
+        f.postpaid_core, f.latest_values, month, page, size, search, outcome, {"UNITAP": unitap}, problem, repeat
+    )
+
+
 def dlpd_unit_trend(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
     f = Facts(spark, data_dir)
     return dlpd.dlpd_unit_trend(f.postpaid_core, f.latest_values, month)

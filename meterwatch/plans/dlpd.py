@@ -223,3 +223,44 @@ def dlpd_unit_trend(postpaid: DataFrame, values: DataFrame, month: str, months:
         F.countDistinct(F.when(F.col("STATUS") != STATUS_NOT_INSPECTED, F.col("IDPEL"))).alias("INSPECTED"),
     )
     return c.withColumn("INSPECTED_PCT", _pct(F.col("INSPECTED"), F.col("TOTAL")))
+
+
+def dlpd_customers_page(
+    postpaid: DataFrame,
+    values: DataFrame,
+    month: str,
+    page: int = 1,
+    size: int = 50,
+    search: str | None = None,
+    outcome: str | None = None,
+    units: Mapping[str, str | None] | None = None,
+    problem: str | None = None,
+    repeat: int | None = None,
+    max_size: int = 500,
+) -> DataFrame:
+    """The paged customer list of a month with all list filters at once: free
+    text, inspection outcome, unit columns, problem code and exact six-month
+    repeat count. Columns as in `dlpd_customers`; TOTAL counts the customers
+    left after the filters.
+
+    The filters run on the month's customers (one row each); the repeat count is
+    one aggregation over the six-month window for that cohort; only the cut page
+    is joined with the latest inspection fields."""
+    offset = (max(int(page), 1) - 1) * min(max(int(size), 1), max_size)
+    n = min(max(int(size), 1), max_size)
+    filtered = dlpd_customers_filtered(postpaid, values, month, search, outcome, units, problem)
+    rows = customers_of(postpaid, month).select("IDPEL", "NAMA", "UNITUP", "DLPD").join(
+        filtered.select("IDPEL", "STATUS"), "IDPEL", "left_semi"
+    )
+    rep = postpaid_repeat(postpaid, month)
+    rows = rows.join(rep, "IDPEL", "left").withColumn("REPEAT", F.coalesce("REPEAT", F.lit(1)).cast("bigint"))
+    if repeat is not None:
+        rows = rows.where(F.col("REPEAT") == int(repeat))
+    order = [F.col("UNITUP"), F.col("NAMA"), F.col("IDPEL")]
+    cut = rows.orderBy(*order).offset(offset).limit(n)
+    ids = F.broadcast(cut.select("IDPEL"))
+    out = with_billing_status(cut, values.join(ids, "IDPEL", "left_semi"))
+    total = rows.agg(F.count(F.lit(1)).alias("TOTAL"))
+    return attach(out, total).select(
+        "IDPEL", "NAMA", "UNITUP", "DLPD", "STATUS", "REPEAT", "STATUS_KWH", "NAMA_PETUGAS", "LAST_TIME", "TOTAL"
+    )
