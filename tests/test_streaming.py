@@ -107,3 +107,27 @@ def test_stream_master_upsert_equal_batch(spark, small):
     q.awaitTermination()
     want = build_location_master(read_landed(spark, small, "location_sources"))
     assert rows(read_master_table(spark, master), want.columns) == rows(want, want.columns)
+
+
+def test_readings_restart_continues_without_loss_or_duplicates(spark, small):
+    """A first run sees half of the landed files; files landing later are
+    picked up by a restart from the same checkpoint."""
+    base = tempfile.mkdtemp(prefix="stream-restart-")
+    staged = os.path.join(base, "staged")
+    land(spark, small, "meter_readings", staged)
+    folders = sorted(d for d in os.listdir(staged) if d.startswith("SOURCE_FILE="))
+    landing = os.path.join(base, "landing")
+    os.makedirs(landing)
+    half = len(folders) // 2
+    for d in folders[:half]:
+        os.rename(os.path.join(staged, d), os.path.join(landing, d))
+    table, keys, cp = os.path.join(base, "t"), os.path.join(base, "k"), os.path.join(base, "cp")
+    stream_ingest_readings(spark, landing, table, keys, cp, 3).awaitTermination()
+    first = read_readings_table(spark, table).count()
+    for d in folders[half:]:
+        os.rename(os.path.join(staged, d), os.path.join(landing, d))
+    stream_ingest_readings(spark, landing, table, keys, cp, 3).awaitTermination()
+    got = rows(read_readings_table(spark, table), READINGS_COLUMNS)
+    want = rows(ingest_meter_readings(read_landed(spark, small, "meter_readings")), READINGS_COLUMNS)
+    assert 0 < first < len(got)
+    assert got == want
