@@ -31,6 +31,20 @@ def landing_stream(spark: SparkSession, landing_dir: str, schema: StructType, ma
     )
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder the batches cut lineage into: the session's
+    `spark.checkpoint.dir`. A job that cannot find one stops before reading."""
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir()
+    if folder:
+        return folder
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not named:
+        raise ValueError("incremental jobs need spark.checkpoint.dir set to a shared folder")
+    sc.setCheckpointDir(named)
+    return named
+
+
 def run_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -40,6 +54,7 @@ def run_batches(
 ) -> StreamingQuery:
     """Start `handle` on every micro-batch with a durable checkpoint. With
     `available_now` the query processes what has landed and stops."""
+    ensure_checkpoint_dir(stream.sparkSession)
     writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint_path).foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
