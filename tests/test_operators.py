@@ -64,3 +64,16 @@ def test_id_sets_and_month_coordinates(spark):
     master = spark.createDataFrame([("202501", "1", -5.0, 105.0)], "MONTH string, IDPEL string, LATITUDE double, LONGITUDE double")
     out = {(r.IDPEL, r.MONTH): r.LATITUDE for r in attach_month_coordinates(facts, master).collect()}
     assert out == {("1", "202501"): -5.0, ("1", "202502"): None, ("2", ""): None}
+
+
+def test_hot_key_copies_collapse_before_the_shuffle(spark):
+    """A third of the rows are copies of one key: the result is still one row
+    per key, and the plan limits each key to one row per task before the
+    exchange, so the hot key never reaches a reducer in bulk."""
+    hot = spark.range(0, 3000).select(F.lit("hot").alias("k"), F.lit("f0").alias("SOURCE_FILE"), F.lit(1).cast("long").alias("ROW_NO"))
+    cold = spark.range(0, 6000).select(F.col("id").cast("string").alias("k"), F.lit("f1").alias("SOURCE_FILE"), F.col("id").alias("ROW_NO"))
+    df = hot.unionByName(cold).repartition(6)
+    out = first_per_key(df, ["k"], ["SOURCE_FILE", "ROW_NO"])
+    assert out.count() == 6001
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
