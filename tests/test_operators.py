@@ -77,3 +77,18 @@ def test_hot_key_copies_collapse_before_the_shuffle(spark):
     assert out.count() == 6001
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_distinct_counts_pre_aggregate_before_shuffling(spark):
+    """Distinct locations per category: both exchanges carry partial
+    aggregates (one row per category and location, then per category and
+    task), so raw readings of a hot location never cross the network."""
+    from meterwatch.plans.suspect import by_classification
+
+    rows = [("202603", "hot", "A")] * 500 + [("202603", str(i), "B") for i in range(200)]
+    df = spark.createDataFrame(rows, "MONTH string, LOCATION_CODE string, CATEGORY string")
+    out = by_classification(df, "202603")
+    assert sorted(map(tuple, out.collect())) == [("A", 1), ("B", 200)]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") >= 2
+    assert "partial_count(distinct" in plan
