@@ -66,3 +66,14 @@ def test_resume_skips_done_and_sets_failed_aside(spark):
     assert calls[2:] == [("A", "202503"), ("B", "202501")]
     assert final[("A", "202502")][0] == "FAILED"
     assert final[("B", "202501")] == ("DONE", 5)
+
+
+def test_registry_rows_match_the_facts(spark):
+    path = data_dir("sf0.01")
+    f = Facts(spark, path)
+    reg = {(r.DATASET, r.PERIOD): (r.ROW_COUNT, r.COLUMN_COUNT) for r in jobs.dataset_registry(spark, path).collect()}
+    readings = {r.MONTH: r["count"] for r in f.readings.groupBy("MONTH").count().collect()}
+    assert {p: v[0] for (d, p), v in reg.items() if d == "suspect_anev"} == readings
+    assert {v[1] for (d, _), v in reg.items() if d == "suspect_anev"} == {len(f.readings.columns)}
+    blank = f.inspections.where(F.col("MONTH").isNull()).count()
+    assert reg.get(("pengecekan", ""), (0, 0))[0] == blank
