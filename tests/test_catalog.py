@@ -77,3 +77,12 @@ def test_registry_rows_match_the_facts(spark):
     assert {v[1] for (d, _), v in reg.items() if d == "suspect_anev"} == {len(f.readings.columns)}
     blank = f.inspections.where(F.col("MONTH").isNull()).count()
     assert reg.get(("pengecekan", ""), (0, 0))[0] == blank
+
+
+def test_preview_ignores_unknown_filter_columns_and_blank_values(spark):
+    from meterwatch.sources.catalog import dataset_preview
+
+    df = spark.createDataFrame([("1", "202603", "a", "5"), ("2", "202602", "b", "6")], "IDPEL string, MONTH string, NAMA string, DLPD string")
+    out = dataset_preview(df, {"MONTH": "202603", "UNITUPI": "64", "NAMA": " "}, ["IDPEL", "MONTH"], limit=10).collect()
+    assert [(r.IDPEL, r.TOTAL_MATCHING) for r in out] == [("1", 1)]
+    assert len(dataset_preview(df, {}, ["IDPEL"], limit=-5).collect()) == 1
