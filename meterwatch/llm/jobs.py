@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwatch.llm.decontamination import find_leaks
+from meterwatch.llm.mixing import mix
 from meterwatch.llm.near_duplicates import near_duplicates
+from meterwatch.llm.quality import BASE_RULES, ledger, mask, passes
 from meterwatch.llm.sharding import interleave
 from meterwatch.llm.storage import read_table
 
 SHARDS = 40
+QUALITY_POLICY = "prose-1"
+#: Exponents that flatten the present token shares of each dimension.
+MIXTURE = {"source": 0.8, "lang": 0.8, "topic": 0.9}
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +37,25 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 per cent of their three-word runs."""
     return near_duplicates(read_table(spark, data_dir, "documents"), words=3, percent=85)
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measurements, the bits of the rules that it fails, and the verdict."""
+    entries = ledger(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return entries.select(
+        "doc_id", "measured.*", "failed_rules",
+        (F.col("failed_rules").bitwiseAND(F.lit(mask(BASE_RULES))) != 0).alias("base_failed"),
+        passes(QUALITY_POLICY).alias("kept"),
+    )
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark passage that stands in a document, exactly or with few edits."""
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents a mixture with flatter shares of sources, languages and topics takes."""
+    return mix(read_table(spark, data_dir, "documents"), MIXTURE).select(
+        "doc_id", "source", "lang", "topic", "tokens", "probability", "sampled"
+    )
