@@ -107,11 +107,12 @@ def ledger(df: DataFrame, text_column: str = "text") -> DataFrame:
     kept = [F.col(f"`{c}`") for c in df.columns if c not in ("measured", "failed_rules")]
     counts = _measure(df.select(F.struct(*kept).alias("row"), F.coalesce(F.col(f"`{text_column}`"), F.lit("")).alias("text")))
     bits = [F.when(F.expr(fails), F.lit(1 << k)).otherwise(0) for k, (_, fails) in enumerate(RULES)]
-    return counts.select(
-        "row.*",
+    entry = F.struct(
         F.struct(*[c for c in counts.columns if c != "row"]).alias("measured"),
         reduce(Column.__add__, bits, F.lit(0).cast("long")).alias("failed_rules"),
     )
+    # A generator, because Spark would repeat all measuring inside a filter on the bits of a plain column.
+    return counts.select("row.*", F.inline(F.array(entry)))
 
 
 def passes(policy: str) -> Column:
