@@ -10,8 +10,6 @@ decides about each span.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -81,29 +79,24 @@ def _votes(span: str) -> dict[str, str]:
 
 
 def _estimate(votes: DataFrame) -> DataFrame:
-    """Vote patterns (at most 27 rows) with the probability that such a candidate is an identifier.
+    """Vote patterns (at most 27 rows) with `p`, the probability that such a candidate is an identifier.
 
-    A labeler's reliability is its distribution of votes in either class, started from the
-    sum of the votes. Each round weighs the patterns by the current estimate.
+    A labeler's reliability is its distribution of votes in either class. Every round counts
+    these distributions with the patterns weighed by the current p, and takes the new p from
+    them; the first p follows the sum of the votes. The few patterns are one array, so all
+    rounds are one expression.
     """
-    posterior: Column = F.when(F.expr(" + ".join(LABELERS)) > 0, 0.9).otherwise(0.1)
-    for _ in range(EM_ROUNDS):
-        weighed = votes.select("n", *LABELERS, posterior.alias("p"))
-        sums = weighed.agg(
-            F.sum(F.col("n") * F.col("p")).alias("yes"), F.sum(F.col("n") * (1 - F.col("p"))).alias("no"),
-            *[
-                F.sum(F.when(F.col(name) == vote, F.col("n") * weight).otherwise(0.0)).alias(f"{name}{vote}{side}")
-                for name in LABELERS for vote in (-1, 0, 1) for side, weight in (("yes", F.col("p")), ("no", 1 - F.col("p")))
-            ],
-        ).first()
-        odds = F.lit(math.log((sums["yes"] + 1) / (sums["no"] + 1)))
-        for name in LABELERS:
-            for vote in (-1, 0, 1):
-                yes = (sums[f"{name}{vote}yes"] + 1) / (sums["yes"] + 3)
-                no = (sums[f"{name}{vote}no"] + 1) / (sums["no"] + 3)
-                odds = odds + F.when(F.col(name) == vote, math.log(yes / no)).otherwise(0.0)
-        posterior = 1 / (1 + F.exp(-odds))
-    return votes.withColumn("p", posterior)
+    total = lambda part: f"aggregate(zip_with(v, p, (y, q) -> {part}), 0D, (a, b) -> a + b)"
+    yes, no = total("y.n * q"), total("y.n * (1 - q)")
+    odds = [f"ln(({yes} + 1) / ({no} + 1))"]
+    for name in LABELERS:
+        same_yes, same_no = (total(f"if(y.{name} = x.{name}, y.n * {q}, 0D)") for q in ("q", "(1 - q)"))
+        odds.append(f"ln(({same_yes} + 1) / ({yes} + 3)) - ln(({same_no} + 1) / ({no} + 3))")
+    patterns = votes.agg(F.sort_array(F.collect_list(F.struct(*LABELERS, "n"))).alias("v"))
+    return patterns.withColumn("p", F.expr(f"""
+        aggregate(sequence(1, {EM_ROUNDS}), transform(v, x -> if({" + ".join(f"x.{name}" for name in LABELERS)} > 0, 0.9D, 0.1D)),
+          (p, round) -> transform(v, x -> 1 / (1 + exp(-({" + ".join(odds)})))))""")
+    ).select(F.inline(F.zip_with("v", "p", lambda x, p: F.struct(*[x[name].alias(name) for name in LABELERS], p.alias("p")))))
 
 
 FEATURES = {
@@ -128,14 +121,14 @@ def _classifier(candidates: DataFrame) -> str:
     patterns = stored(seen.groupBy(*LABELERS).agg(F.sum("n").alias("n")), "votes")
     if patterns.isEmpty():
         return "false"
-    labelled = seen.join(_estimate(patterns).drop("n"), list(LABELERS)).select(
+    labelled = seen.join(_estimate(patterns), list(LABELERS)).select(
         *FEATURES, F.inline(F.array(
             F.struct(F.lit(1.0).alias("label"), (F.col("n") * F.col("p")).alias("weight")),
             F.struct(F.lit(0.0).alias("label"), (F.col("n") * (1 - F.col("p"))).alias("weight")),
         ))
     )
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
-    model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=50).fit(rows)
+    model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=15).fit(rows)
     terms = [f"({float(w)!r}D) * ({e})" for w, e in zip(model.coefficients, FEATURES.values(), strict=True)]
     return f"{float(model.intercept)!r}D + {' + '.join(terms)} > 0"
 
