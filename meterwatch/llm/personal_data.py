@@ -4,14 +4,14 @@ Addresses, card and phone numbers have fixed patterns. Other identifiers (access
 account numbers) have none that is safe alone, so three labelers vote on every candidate:
 one looks at its form, one at a list of words that name such data, one at the characters
 just before it. Expectation-maximisation estimates from all votes how reliable each
-labeler is, without labelled data, and a logistic classifier trained on these estimates
+labeler is, without labelled data, and a naive Bayes classifier trained on these estimates
 decides about each span.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,38 +99,43 @@ def _estimate(votes: DataFrame) -> DataFrame:
     ).select(F.inline(F.zip_with("v", "p", lambda x, p: F.struct(*[x[name].alias(name) for name in LABELERS], p.alias("p")))))
 
 
+#: What the classifier looks at in a candidate c; each has a few whole numbers as values.
 FEATURES = {
-    "letters": "double(c.value rlike '[A-Za-z]')",
-    "length": "least(length(c.value), 64) / 16.0",
-    "digits": "round(length(regexp_replace(c.value, '[^0-9]', '')) / length(c.value), 1)",
-    "named": f"double(c.before rlike '(?i)\\\\b({NAMING})\\\\b[^A-Za-z]*$')",
-    "assigned": "double(c.before rlike '[=:#][ \\'\"]*$')",
+    "letters": "int(c.value rlike '[A-Za-z]')",
+    "length": "int(least(length(c.value), 64) / 8)",
+    "digits": "int(4 * length(regexp_replace(c.value, '[^0-9]', '')) / length(c.value))",
+    "named": f"int(c.before rlike '(?i)\\\\b({NAMING})\\\\b[^A-Za-z]*$')",
+    "assigned": "int(c.before rlike '[=:#][ \\'\"]*$')",
 }
 
 
 def _classifier(candidates: DataFrame) -> str:
     """The trained span classifier as an SQL condition on a candidate c.
 
-    Candidates are first counted by votes and features, so training reads few rows
-    however many candidates there are, and none is left out.
+    A naive Bayes classifier over FEATURES, trained on all candidates, each weighed by the
+    probability that the labelers' votes give it. Candidates are first counted by votes and
+    features, so training reads few rows however many candidates there are.
     """
     seen = stored(
-        candidates.selectExpr(*[f"{e} as {n}" for n, e in _votes("c").items()], *[f"double({e}) as {n}" for n, e in FEATURES.items()])
+        candidates.selectExpr(*[f"{e} as {n}" for n, e in (_votes("c") | FEATURES).items()])
         .groupBy(*LABELERS, *FEATURES).agg(F.count(F.lit(1)).cast("double").alias("n")), "candidates",
     )
-    patterns = stored(seen.groupBy(*LABELERS).agg(F.sum("n").alias("n")), "votes")
-    if patterns.isEmpty():
+    labelled = seen.join(_estimate(seen.groupBy(*LABELERS).agg(F.sum("n").alias("n"))), list(LABELERS))
+    values = F.array(F.struct(F.lit("").alias("feature"), F.lit(0).alias("value")), *[
+        F.struct(F.lit(name).alias("feature"), F.col(name).alias("value")) for name in FEATURES
+    ])
+    sums = labelled.select("n", "p", F.inline(values)).groupBy("feature", "value").agg(
+        F.sum(F.expr("n * p")).alias("yes"), F.sum(F.expr("n * (1 - p)")).alias("no")
+    ).collect()  # one row for each value of a feature
+    if not sums:
         return "false"
-    labelled = seen.join(_estimate(patterns), list(LABELERS)).select(
-        *FEATURES, F.inline(F.array(
-            F.struct(F.lit(1.0).alias("label"), (F.col("n") * F.col("p")).alias("weight")),
-            F.struct(F.lit(0.0).alias("label"), (F.col("n") * (1 - F.col("p"))).alias("weight")),
-        ))
-    )
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
-    model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=15).fit(rows)
-    terms = [f"({float(w)!r}D) * ({e})" for w, e in zip(model.coefficients, FEATURES.values(), strict=True)]
-    return f"{float(model.intercept)!r}D + {' + '.join(terms)} > 0"
+    all_yes, all_no = next((r["yes"], r["no"]) for r in sums if not r["feature"])
+    terms = [f"{math.log((all_yes + 1) / (all_no + 1))!r}D"]
+    for name, expression in FEATURES.items():
+        own = [r for r in sums if r["feature"] == name]
+        weight = lambda r, n=len(own): math.log((r["yes"] + 1) / (all_yes + n)) - math.log((r["no"] + 1) / (all_no + n))
+        terms.append(f"case {expression} " + " ".join(f"when {r['value']} then {weight(r)!r}D" for r in own) + " else 0D end")
+    return " + ".join(terms) + " > 0"
 
 
 def find_personal_data(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
