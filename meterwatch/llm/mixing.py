@@ -29,17 +29,20 @@ TOPICS: Mapping[str, Sequence[str]] = {
 ROUNDS, TOLERANCE = 4, 1e-6
 
 
-def topic(text: Column, topics: Mapping[str, Sequence[str]] = TOPICS) -> Column:
-    """The topic whose terms the text uses most; of equals the last by name; without terms "other"."""
-    terms = "|".join(term for group in topics.values() for term in group)
-    hits = F.transform(F.regexp_extract_all(text, F.lit(rf"(?i)\b({terms})\b"), F.lit(1)), F.lower)
+def topic_hits(text: Column, topics: Mapping[str, Sequence[str]] = TOPICS) -> Column:
+    """All topic terms in the text, in lower case; terms are words of the letters a to z."""
+    terms = [term for group in topics.values() for term in group]
+    return F.filter(F.split(F.lower(text), "[^a-z]+"), lambda word: word.isin(terms))
+
+
+def topic(hits: Column, topics: Mapping[str, Sequence[str]] = TOPICS) -> Column:
+    """The topic with the most hits; of equals the last by name; without hits "other"."""
 
     def uses(group: Sequence[str]) -> Column:
         return F.size(F.filter(hits, lambda hit: hit.isin(*group)))
 
-    counts = [F.struct(uses(group).alias("n"), F.lit(name).alias("name")) for name, group in topics.items()]
-    most = F.greatest(*counts)
-    return F.when(most["n"] > 0, most["name"]).otherwise("other")
+    most = F.greatest(*[F.struct(uses(group).alias("n"), F.lit(name).alias("name")) for name, group in topics.items()])
+    return F.when(F.size(hits) > 0, most["name"]).otherwise("other")
 
 
 def _target(dimension: str, shares: Mapping[str, float] | float) -> tuple[Column, Column]:
@@ -108,10 +111,14 @@ def mix(
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
     rows = df.select(
         F.struct(*kept).alias("row"),
-        *[(topic(text) if d == "topic" else F.col(f"`{d}`")).alias(d) for d in names],
+        *[F.col(f"`{d}`").alias(d) for d in names if d != "topic"],
         F.size(words(text)).cast("long").alias("tokens"),
         F.coalesce(F.col(f"`{id_column}`").cast("string"), text).alias("key"),
+        # A generator keeps the search out of the expressions that use its result, so it runs once per text.
+        *([F.explode(F.array(topic_hits(text))).alias("hits")] if "topic" in names else []),
     )
+    if "topic" in names:
+        rows = rows.withColumn("topic", topic(F.col("hits"))).drop("hits")
     cells = stored(rows.groupBy(*names).agg(F.sum("tokens").alias("tokens")), "cells")
     cells = rake(cells, targets)
     scale = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0)
