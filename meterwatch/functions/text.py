@@ -29,8 +29,9 @@ def is_blank(c: Column | str) -> Column:
 
 
 def number_or_null(c: Column | str) -> Column:
-    """Text read as a number (double); anything that is not a number gives NULL.
+    """Text read as a number (double); anything that is not a number gives NULL, the text NaN included.
 
     try_cast keeps ANSI mode from failing the job on dirty text such as 'NORMAL'.
     """
-    return F.trim(as_col(c).cast("string")).try_cast("double")
+    number = F.trim(as_col(c).cast("string")).try_cast("double")
+    return F.when(~F.isnan(number), number)

@@ -265,7 +265,7 @@ def dlpd_customers_page(
 ) -> DataFrame:
     f = Facts(spark, data_dir)
     return dlpd.dlpd_customers_page(
-        f.postpaid_core, f.latest_values, month, page, size, search, outcome, {"UNITAP": unitap}, problem, repeat
+        f.postpaid_core, f.latest_values, dlpd.month_parameter(month), page, size, search, outcome, {"UNITAP": unitap}, problem, repeat
     )
 
 
@@ -278,7 +278,7 @@ def dlpd_customers(
     spark: SparkSession, data_dir: str, month: str = REPORT_MONTH, page: int = 2, size: int = 50
 ) -> DataFrame:
     f = Facts(spark, data_dir)
-    return dlpd.dlpd_customers(f.postpaid_core, f.latest_values, month, page, size)
+    return dlpd.dlpd_customers(f.postpaid_core, f.latest_values, dlpd.month_parameter(month), page, size)
 
 
 def dlpd_customers_filtered(
@@ -526,4 +526,7 @@ def export_csv(
     columns: tuple[str, ...] = ("DLPD", "NAMA", "IDPEL"),
 ) -> DataFrame:
     """The rows an export of the postpaid fact writes (see `sinks.export_csv`)."""
-    return sinks.export_frame(Facts(spark, data_dir).postpaid_core, list(columns), {"MONTH": month, "UNITUP": unitup})
+    facts = Facts(spark, data_dir)
+    # The coordinates cost a join with the master, so only an export that asks for them has it.
+    fact = facts.postpaid if {"LATITUDE", "LONGITUDE"} & {c.upper() for c in columns} else facts.postpaid_core
+    return sinks.export_frame(fact, list(columns), {"MONTH": month, "UNITUP": unitup})

@@ -9,6 +9,8 @@ normalised id.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from meterwatch.functions import in_box, number_or_null
 from meterwatch.plans.inspections import ORDER_FIELDS, with_billing_status
 from meterwatch.plans.recurrence import postpaid_repeat
+from meterwatch.operators.dedup import last_per_key
 from meterwatch.operators.scalar import attach
 from meterwatch.plans.suspect import best_master_pair
 from meterwatch.vocab import OPERATING_AREA, STATUS_FINDING, STATUS_NORMAL, STATUS_NOT_INSPECTED
@@ -34,7 +37,16 @@ def month_parameter(value: str | None) -> str | None:
 
 
 def customers_of(postpaid: DataFrame, month: str | None) -> DataFrame:
-    return postpaid if month is None else postpaid.where(F.col("MONTH") == month)
+    """One row per customer: the month's, or over all months (None) the latest."""
+    if month is None:
+        return last_per_key(postpaid, ["IDPEL"], ["MONTH"])
+    return postpaid.where(F.col("MONTH") == month)
+
+
+def _page_ids(page: DataFrame, size: int) -> DataFrame:
+    """The ids of a page; broadcast while the page size bounds them."""
+    ids = page.select("IDPEL")
+    return F.broadcast(ids) if size <= 10_000 else ids
 
 
 def _status_counts():
@@ -82,20 +94,20 @@ def dlpd_by_unit(postpaid: DataFrame, values: DataFrame, month: str | None) -> D
 
 
 def dlpd_customers(
-    postpaid: DataFrame, values: DataFrame, month: str, page: int = 1, size: int = 50, max_size: int = 500
+    postpaid: DataFrame, values: DataFrame, month: str | None, page: int = 1, size: int = 50
 ) -> DataFrame:
     """One page of a month's customers ordered by UNITUP, NAMA, IDPEL with
     status, six-month REPEAT, latest inspection fields and TOTAL customers.
 
     The page is cut before any join; repeat counts and inspection values are
     then computed for the page's ids only (a semi-join against at most
-    `max_size` ids)."""
+    `size` ids)."""
     page = max(int(page), 1)
-    size = min(max(int(size), 1), max_size)
+    size = max(int(size), 1)
     rows = customers_of(postpaid, month).select("IDPEL", "NAMA", "UNITUP", "DLPD")
     order = [F.col("UNITUP"), F.col("NAMA"), F.col("IDPEL")]
     cut = rows.orderBy(*order).offset((page - 1) * size).limit(size)
-    ids = F.broadcast(cut.select("IDPEL"))
+    ids = _page_ids(cut, size)
     repeat = postpaid_repeat(postpaid.join(ids, "IDPEL", "left_semi"), month)
     page_values = values.join(ids, "IDPEL", "left_semi")
     out = with_billing_status(cut, page_values).join(repeat, "IDPEL", "left")
@@ -130,8 +142,8 @@ def dlpd_customers_filtered(
     if problem is not None and problem.strip():
         cond = cond & (F.trim(F.coalesce("DLPD", F.lit(""))) == problem.strip())
     if search is not None and search.strip():
-        pattern = f"%{search.strip()}%"
-        cond = cond & (F.col("IDPEL").ilike(pattern) | F.col("NAMA").ilike(pattern) | F.col("ALAMAT").ilike(pattern))
+        wanted = F.lower(F.lit(search.strip()))
+        cond = cond & reduce(or_, [F.contains(F.lower(name), wanted) for name in ("IDPEL", "NAMA", "ALAMAT")])
     filtered = with_billing_status(rows.where(cond).select("IDPEL", "NAMA", "UNITAP", "DLPD"), values, keep=())
     if outcome is not None and outcome.strip():
         wanted = {"normal": STATUS_NORMAL, "temuan": STATUS_FINDING}[outcome.strip().lower()]
@@ -228,7 +240,7 @@ def dlpd_unit_trend(postpaid: DataFrame, values: DataFrame, month: str, months:
 def dlpd_customers_page(
     postpaid: DataFrame,
     values: DataFrame,
-    month: str,
+    month: str | None,
     page: int = 1,
     size: int = 50,
     search: str | None = None,
@@ -236,7 +248,6 @@ def dlpd_customers_page(
     units: Mapping[str, str | None] | None = None,
     problem: str | None = None,
     repeat: int | None = None,
-    max_size: int = 500,
 ) -> DataFrame:
     """The paged customer list of a month with all list filters at once: free
     text, inspection outcome, unit columns, problem code and exact six-month
@@ -246,8 +257,8 @@ def dlpd_customers_page(
     The filters run on the month's customers (one row each); the repeat count is
     one aggregation over the six-month window for that cohort; only the cut page
     is joined with the latest inspection fields."""
-    offset = (max(int(page), 1) - 1) * min(max(int(size), 1), max_size)
-    n = min(max(int(size), 1), max_size)
+    n = max(int(size), 1)
+    offset = (max(int(page), 1) - 1) * n
     filtered = dlpd_customers_filtered(postpaid, values, month, search, outcome, units, problem)
     rows = customers_of(postpaid, month).select("IDPEL", "NAMA", "UNITUP", "DLPD").join(
         filtered.select("IDPEL", "STATUS"), "IDPEL", "left_semi"
@@ -258,7 +269,7 @@ def dlpd_customers_page(
         rows = rows.where(F.col("REPEAT") == int(repeat))
     order = [F.col("UNITUP"), F.col("NAMA"), F.col("IDPEL")]
     cut = rows.orderBy(*order).offset(offset).limit(n)
-    ids = F.broadcast(cut.select("IDPEL"))
+    ids = _page_ids(cut, n)
     out = with_billing_status(cut, values.join(ids, "IDPEL", "left_semi"))
     total = rows.agg(F.count(F.lit(1)).alias("TOTAL"))
     return attach(out, total).select(

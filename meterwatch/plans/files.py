@@ -161,7 +161,8 @@ def validate_required_columns(landed: DataFrame) -> DataFrame:
 
 def standardize_headers(landed: DataFrame) -> DataFrame:
     """FILE_ID, HEADER: standardised header names in cell order, blank names
-    UNNAMED_i (1-based position), repeats suffixed _1, _2, ... left to right."""
+    UNNAMED_i (1-based position), repeats suffixed left to right with the first of
+    _1, _2, ... that gives a name not used before."""
     df = with_header(landed).where(F.col("HEADER_ROW").isNotNull())
     named = F.transform(
         "HEADER_CELLS",
@@ -170,12 +171,11 @@ def standardize_headers(landed: DataFrame) -> DataFrame:
         ),
     )
     df = df.select("FILE_ID", named.alias("_n"))
-    unique = F.transform(
-        "_n",
-        lambda x, i: F.when(
-            F.size(F.filter(F.slice("_n", 1, i), lambda y: y == x)) == 0, x
-        ).otherwise(F.concat(x, F.lit("_"), F.size(F.filter(F.slice("_n", 1, i), lambda y: y == x)).cast("string"))),
-    )
+    unique = F.expr("""
+        aggregate(_n, cast(array() as array<string>), (used, x) -> array_append(used,
+          if(not array_contains(used, x), x,
+            filter(transform(sequence(1, size(used)), k -> concat(x, '_', k)), y -> not array_contains(used, y))[0])))
+    """)
     return df.select("FILE_ID", unique.alias("HEADER"))
 
 

@@ -282,7 +282,7 @@ def month_inspection(inspections: DataFrame, month: str) -> DataFrame:
 
 
 def suspect_detail_page(
-    readings: DataFrame, inspections: DataFrame, month: str, page: int = 1, size: int = 100, max_size: int = 500
+    readings: DataFrame, inspections: DataFrame, month: str, page: int = 1, size: int = 100
 ) -> DataFrame:
     """One page of a month's readings, newest first, with the location's
     inspection status inside that month and TOTAL readings of the month.
@@ -290,14 +290,15 @@ def suspect_detail_page(
     The page is cut first (top-k per task, no global sort), then only its rows
     meet the month's inspections."""
     page = max(int(page), 1)
-    size = min(max(int(size), 1), max_size)
+    size = max(int(size), 1)
     m = month_slice(readings, month)
     order = [F.col("READ_DATE").desc_nulls_last(), F.col("LOCATION_CODE"), F.col("SOURCE_FILE"), F.col("ROW_NO")]
     cut = m.orderBy(*order).offset((page - 1) * size).limit(size)
     cut = cut.withColumn("POS", (F.row_number().over(Window.orderBy(*order)) + (page - 1) * size).cast("int"))
-    # Only the page's locations (at most `max_size` ids, broadcast) meet the
+    # Only the page's locations (at most `size` ids) meet the
     # month's inspections, before their latest row is chosen.
-    page_ids = F.broadcast(cut.select(F.col("LOCATION_CODE").alias("IDPEL")).distinct())
+    page_ids = cut.select(F.col("LOCATION_CODE").alias("IDPEL")).distinct()
+    page_ids = F.broadcast(page_ids) if size <= 10_000 else page_ids
     insp = month_inspection(inspections.join(page_ids, "IDPEL", "left_semi"), month)
     joined = cut.join(insp.withColumnRenamed("IDPEL", "LOCATION_CODE"), "LOCATION_CODE", "left")
     total = m.agg(F.count(F.lit(1)).alias("TOTAL"))

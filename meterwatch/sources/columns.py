@@ -25,13 +25,12 @@ def standard_name(name: str) -> str:
 
 def standard_names(names: Sequence[str]) -> list[str]:
     """Standard names made unique: blanks become UNNAMED_i (1-based position),
-    repeats get _1, _2, ... in order of appearance."""
-    out, seen = [], {}
+    repeats get the first free of _1, _2, ... in order of appearance."""
+    out: list[str] = []
     for i, name in enumerate(names, start=1):
         s = standard_name(name) or f"UNNAMED_{i}"
-        k = seen.get(s, 0)
-        seen[s] = k + 1
-        out.append(s if k == 0 else f"{s}_{k}")
+        free = (s if k == 0 else f"{s}_{k}" for k in range(len(out) + 1))
+        out.append(next(n for n in free if n not in out))
     return out
 
 
@@ -126,10 +125,10 @@ def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
 ID_LIKE = re.compile(r"^(ID_.*|.*_ID|IDPEL|LOCATION_CODE|MONTH|MONTH_KEY|YEAR|TAHUN|BULAN|THBL|THBLREK|LATITUDE|LONGITUDE|KOORDINAT_X|KOORDINAT_Y|ROW_NO)$")
 
 
-def numeric_features(df: DataFrame, limit: int = 20) -> list[str]:
+def numeric_features(df: DataFrame) -> list[str]:
     """Numeric columns usable as statistical features: ids, months, years and
-    coordinates excluded; the first `limit` in schema order."""
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and not ID_LIKE.match(f.name.upper())][:limit]
+    coordinates excluded; in schema order."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and not ID_LIKE.match(f.name.upper())]
 
 
 def pick_column(df: DataFrame, candidates: Sequence[str]) -> str | None:

@@ -7,8 +7,6 @@ distributed table has no order of its own.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +15,13 @@ from meterwatch.sources import schemas
 TABLES = tuple(schemas.LANDED)
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Path of a landed table below a landing folder (file or directory)."""
-    plain = os.path.join(data_dir, name)
-    return plain if os.path.isdir(plain) else plain + ".parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Path of a landed table below a landing folder, on any storage Spark reads:
+    a folder of the table's name, or NAME.parquet (file or folder)."""
+    plain = f"{data_dir.rstrip('/')}/{name}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(plain)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    return plain if found else plain + ".parquet"
 
 
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,7 +32,7 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     a silent change of meaning.
     """
     schema = schemas.LANDED[name]
-    df = spark.read.schema(schema).parquet(table_path(data_dir, name))
+    df = spark.read.schema(schema).parquet(table_path(spark, data_dir, name))
     return df.select([F.col(f.name) for f in schema.fields])
 
 

@@ -49,6 +49,8 @@ def write_table(df: DataFrame, path: str, partition_col: str | None = None, comp
         raise EmptyRunError(f"no rows to write into {path}")
     obs = Observation("write")
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("compression", compression)
+    # The session may replace only the partitions it writes; here months that are gone must go.
+    writer = writer.option("partitionOverwriteMode", "static")
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.parquet(path)

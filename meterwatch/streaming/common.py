@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -18,7 +19,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+    """The stored rows, or None before the first batch that had any: a batch without
+    valid rows leaves a folder without data files."""
+    if not path_exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, schema: StructType, max_files_per_trigger: int) -> DataFrame:

@@ -59,7 +59,7 @@ def run_groups(
         try:
             n, outcome, message = work(dataset, month), "DONE", None
         except Exception as exc:
-            n, outcome, message = 0, "FAILED", f"{type(exc).__name__}: {exc}"[:500]
+            n, outcome, message = 0, "FAILED", f"{type(exc).__name__}: {exc}"
         row = [(dataset, month, outcome, attempts + 1, n, message, datetime.now(timezone.utc).replace(tzinfo=None))]
         record = spark.createDataFrame(row, PROGRESS_SCHEMA).withColumn("P_DATASET", F.col("DATASET")).withColumn(
             "P_MONTH", F.col("MONTH")
