@@ -78,12 +78,12 @@ def branches(messages: DataFrame, best: int = 1) -> DataFrame:
         reach.where("far is null").join(leaves.select("tree", "id"), ["tree", "id"], "left_semi")
         .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= best)
     )
-    paths = chosen.select("tree", F.col("id").alias("leaf"), "id", F.lit(0).cast("long").alias("up"))
+    paths = stored(chosen.select("tree", F.col("id").alias("leaf"), "id", F.lit(0).cast("long").alias("up")), "paths")
     for k in reversed(range(len(levels) - 1)):
         jump = levels[k].where("far is not null").select("tree", "id", "far")
-        paths = paths.union(
-            paths.join(jump, ["tree", "id"]).select("tree", "leaf", F.col("far").alias("id"), F.col("up") + F.lit(1 << k))
-        )
+        further = paths.join(jump, ["tree", "id"]).select("tree", "leaf", F.col("far").alias("id"), F.col("up") + F.lit(1 << k))
+        # Written each time: the plan would otherwise double with every step.
+        paths = stored(paths.union(further), "paths")
     return paths
 
 
