@@ -71,7 +71,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all pages to a new web archive and reports what reading it gives back."""
     path = shared_folder(spark, "archive")
     write_archive(read_table(spark, data_dir, "pages"), path)
-    return resolve(stored(read_archive(spark, path), "records")).select(
+    return resolve(stored(read_archive(spark, path).drop("payload"), "records")).select(
         F.col("page_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )

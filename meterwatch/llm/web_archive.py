@@ -10,6 +10,7 @@ later copies are revisit records that point to the stored one.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -93,7 +94,7 @@ def _write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def write_archive(pages: DataFrame, path: str) -> None:
-    """Writes page_id, url and html as WARC files below `path`.
+    """Writes page_id, url and html as gzipped WARC files below `path`.
 
     Of pages with equal html the one with the largest page_id is stored, the others
     revisit it. A null html is an empty page. Rows that repeat page_id and html are one
@@ -110,32 +111,42 @@ def write_archive(pages: DataFrame, path: str) -> None:
     (
         responses.withColumn("original", F.col("page_id")).union(revisits)
         .mapInArrow(_write, "value binary").select(F.col("value").cast("string"))
-        .write.option("lineSep", "\r\n").option("maxRecordsPerFile", FILE_RECORDS).text(path)
+        .write.option("lineSep", "\r\n").option("maxRecordsPerFile", FILE_RECORDS).text(path, compression="gzip")
     )
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The records of whole archive files; `name` is the record that a part belongs to."""
+def _parse(split: bool):
+    """The records of whole archive files that are (`split`) or are not parts of a longer one.
+
+    `name` is the record that a part belongs to.
+    """
     names = ["name", "number", "total", "type", "url", "refers_to", "content"]
     kinds = [pa.string(), pa.int32(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.binary()]
-    for batch in batches:
-        for file in batch.column(0):
-            data, at, rows = file.as_py(), 0, []
-            while at < len(data):
-                end = data.index(b"\r\n\r\n", at)
-                lines = data[at:end].decode().split("\r\n")
-                if not lines[0].startswith("WARC/"):
-                    raise ValueError(f"no record starts at byte {at}")
-                head = dict(line.split(": ", 1) for line in lines[1:])
-                at = end + 4 + int(head["Content-Length"])
-                number, total = head.get("WARC-Segment-Number", 1), head.get("WARC-Segment-Total-Length")
-                rows.append((
-                    head.get("WARC-Segment-Origin-ID", head["WARC-Record-ID"]), int(number), total and int(total),
-                    head["WARC-Type"], head.get("WARC-Target-URI"), head.get("WARC-Refers-To"), data[end + 4 : at],
-                ))
-                at += 4
-            columns = zip(*rows, strict=True) if rows else [()] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.column(0):
+                data, at, rows = file.as_py(), 0, []
+                if data.startswith(b"\x1f\x8b"):
+                    data = gzip.decompress(data)
+                while at < len(data):
+                    end = data.index(b"\r\n\r\n", at)
+                    lines = data[at:end].decode().split("\r\n")
+                    if not lines[0].startswith("WARC/"):
+                        raise ValueError(f"no record starts at byte {at}")
+                    head = dict(line.split(": ", 1) for line in lines[1:])
+                    at = end + 4 + int(head["Content-Length"])
+                    number, total = head.get("WARC-Segment-Number"), head.get("WARC-Segment-Total-Length")
+                    if split == (number is not None):
+                        rows.append((
+                            head.get("WARC-Segment-Origin-ID", head["WARC-Record-ID"]), int(number or 1), total and int(total),
+                            head["WARC-Type"], head.get("WARC-Target-URI"), head.get("WARC-Refers-To"), data[end + 4 : at],
+                        ))
+                    at += 4
+                columns = zip(*rows, strict=True) if rows else [()] * len(names)
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+
+    return run
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,41 +164,42 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 except ValueError:
                     payload = None
             payloads.append(payload)
+        sizes = [None if p is None else len(p) for p in payloads]
         digests = [None if p is None else base64.b32encode(hashlib.sha1(p).digest()).decode() for p in payloads]
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(i) for i in range(4)), pa.array(payloads, pa.binary()), pa.array(digests, pa.string())],
-            names=["name", "record_type", "url", "refers_to", "payload", "payload_digest"],
+            [*(batch.column(i) for i in range(4)), pa.array(payloads, pa.binary()), pa.array(sizes, pa.int64()), pa.array(digests, pa.string())],
+            names=["name", "record_type", "url", "refers_to", "payload", "payload_bytes", "payload_digest"],
         )
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """One row per page of the WARC files below `path`: page_id, record_type, url, refers_to, payload, payload_digest.
+    """One row per page of the WARC files below `path`: page_id, record_type, url, refers_to, payload, payload_bytes, payload_digest.
 
-    Revisits have no payload of their own, see `resolve`. A response that lacks a part, or
+    Only the parts of split records are shuffled. Revisits have no payload of their own, see `resolve`. A response that lacks a part, or
     whose length or framing is wrong, keeps its row with a null payload.
     """
     page = lambda name: F.nullif(F.regexp_extract(name, "^<urn:page:(.*):[A-Z2-7]+>$", 1), F.lit("None"))
-    parts = spark.read.format("binaryFile").load(path).select("content").mapInArrow(
-        _parse, "name string, number int, total long, type string, url string, refers_to string, content binary"
-    )
+    files = spark.read.format("binaryFile").load(path).select("content")
+    schema = "name string, number int, total long, type string, url string, refers_to string, content binary"
+    part = F.struct("number", "total", "content")
+    whole = files.mapInArrow(_parse(split=False), schema).select("name", "type", "url", "refers_to", F.array(part).alias("parts"))
     # The first part of a response carries its type; "response" is the largest of a split record's types.
-    whole = parts.groupBy("name").agg(
-        F.max("type").alias("record_type"), F.max("url").alias("url"), F.max("refers_to").alias("refers_to"),
-        F.sort_array(F.collect_list(F.struct("number", "total", "content"))).alias("parts"),
+    joined = files.mapInArrow(_parse(split=True), schema).groupBy("name").agg(
+        F.max("type").alias("type"), F.max("url").alias("url"), F.max("refers_to").alias("refers_to"),
+        F.sort_array(F.collect_list(part)).alias("parts"),
+    )
+    return whole.union(joined).mapInArrow(
+        _decode, "name string, record_type string, url string, refers_to string, payload binary, payload_bytes long, payload_digest string"
+    ).select(
+        page("name").alias("page_id"), "record_type", "url", page("refers_to").alias("refers_to"),
+        "payload", "payload_bytes", "payload_digest", "name", F.col("refers_to").alias("original"),
     )
-    return whole.mapInArrow(
-        _decode, "name string, record_type string, url string, refers_to string, payload binary, payload_digest string"
-    ).select(page("name").alias("page_id"), "record_type", "url", page("refers_to").alias("refers_to"), "payload", "payload_digest", "name", F.col("refers_to").alias("original"))
 
 
 def resolve(records: DataFrame) -> DataFrame:
     """`records` with the size and digest of the payload that each page had, revisits included."""
-    own = records.select(
-        "page_id", "url", "record_type", "refers_to", "payload_digest",
-        F.octet_length("payload").cast("long").alias("payload_bytes"), "name", "original",
-    )
-    stored_pages = own.where("record_type = 'response'")
+    stored_pages = records.where("record_type = 'response'")
     found = stored_pages.select(F.col("name").alias("original"), F.col("payload_digest").alias("d"), F.col("payload_bytes").alias("b"))
-    revisits = own.where("record_type = 'revisit'").join(found, "original", "left").withColumns({"payload_digest": F.col("d"), "payload_bytes": F.col("b")})
+    revisits = records.where("record_type = 'revisit'").join(found, "original", "left").withColumns({"payload_digest": F.col("d"), "payload_bytes": F.col("b")})
     columns = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest"]
     return stored_pages.select(columns).union(revisits.select(columns))
