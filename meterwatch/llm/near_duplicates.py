@@ -176,8 +176,19 @@ def _meetings(far: int):
     return run
 
 
+def _postings(sets: list[np.ndarray], members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every item of the members' sets the members that hold it: item k's are owners[first[k]:first[k + 1]]."""
+    owners = np.repeat(members, [len(sets[m]) for m in members])
+    held = np.concatenate([sets[m] for m in members])
+    return owners[np.argsort(held, kind="stable")], np.concatenate([[0], np.cumsum(np.bincount(held))])
+
+
 def _compare(words: int, percent: int):
-    """Links of one block of a cluster, by the full sets; only those that join two groups so far."""
+    """Links of one block of a cluster, by the full sets: enough to connect all that are connected.
+
+    A document that is linked joins its group at once, and later ones are compared only
+    with those that still wait. A large group of near copies so costs few comparisons each.
+    """
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         members = {}
@@ -185,24 +196,28 @@ def _compare(words: int, percent: int):
             items = shingles(text, words)
             if xxhash.xxh3_128_digest(items.tobytes()) == digest:  # an id may come with other texts
                 members[doc] = items
-        ids, sets = np.array(list(members)), list(members.values())
-        sizes = np.array([len(s) for s in sets])
-        owners = np.repeat(np.arange(len(ids)), sizes)
-        _, item = np.unique(np.concatenate(sets), return_inverse=True)
-        order = np.argsort(item, kind="stable")
-        by_item, first = owners[order], np.concatenate([[0], np.cumsum(np.bincount(item))])
-        starts = np.concatenate([[0], np.cumsum(sizes)])
-        label, links = np.arange(len(ids)), []
-        for i in range(len(ids)):
-            own = item[starts[i] : starts[i + 1]]
+        ids, sizes = list(members), np.array([len(s) for s in members.values()])
+        _, items = np.unique(np.concatenate(list(members.values())), return_inverse=True)
+        sets = np.split(items, np.cumsum(sizes)[:-1])
+        waiting, indexed = np.ones(len(ids), bool), 0
+        linked: list[int] = []
+        links = []
+        while waiting.any():
+            i = linked.pop() if linked else int(waiting.argmax())
+            waiting[i] = False
+            left = np.flatnonzero(waiting)
+            if not len(left):
+                break
+            if not indexed or 2 * len(left) < indexed:
+                (owners, first), indexed = _postings(sets, left), len(left)
+            own = sets[i][sets[i] < len(first) - 1]
             lengths = first[own + 1] - first[own]
-            flat = np.repeat(first[own] - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths) + np.arange(lengths.sum())
-            shared = np.bincount(by_item[flat], minlength=len(ids))
-            alike = 100 * shared >= percent * (sizes[i] + sizes - shared)
-            for j in np.flatnonzero(alike & (label != label[i])).tolist():
-                if label[j] != label[i]:
-                    links.append((ids[i], ids[j]))
-                    label[label == label[j]] = label[i]
+            places = np.repeat(first[own] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+            shared = np.bincount(owners[places], minlength=len(ids))[left]
+            alike = left[100 * shared >= percent * (sizes[i] + sizes[left] - shared)]
+            waiting[alike] = False
+            linked += alike.tolist()
+            links += [(ids[i], ids[j]) for j in alike]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return run
