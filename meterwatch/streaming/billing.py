@@ -14,7 +14,6 @@ from meterwatch.sources.schemas import BILLING_POSTPAID
 from meterwatch.sources.sinks import read_table
 from meterwatch.streaming.common import (
     landing_stream,
-    path_exists,
     publish_partitions,
     read_if_exists,
     run_batches,
@@ -72,30 +71,18 @@ def read_dedup_table(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def read_postpaid_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_table(spark, table_path).select(*POSTPAID_COLUMNS)
-
-
-def merge_postpaid_batch(spark: SparkSession, batch: DataFrame, table_path: str, master: DataFrame) -> list[str]:
-    """Merge a batch of landed postpaid rows into the month-partitioned fact.
-
-    Only the months the batch carries are read back, merged (first row per
-    (IDPEL, MONTH) by file order; stored rows come from earlier files) and
-    rewritten; every other month is left byte-identical. Returns the months
-    rewritten."""
-    batch_fact = ingest_billing_postpaid(batch, master)
-    batch_fact = batch_fact.checkpoint(eager=True)
-    months = touched_values(batch_fact, "MONTH")
-    if not months:
-        return []
-    stored = read_table(spark, table_path) if path_exists(spark, table_path) else None
-    merged = batch_fact
-    if stored is not None:
-        merged = stored.where(F.col("MONTH").isin(*months)).select(*POSTPAID_COLUMNS).unionByName(batch_fact)
-        merged = first_per_key(merged, ["IDPEL", "MONTH"], FILE_ORDER)
-    # The merged months are materialised before their old files are replaced.
-    merged = merged.select(*POSTPAID_COLUMNS).checkpoint(eager=True)
-    publish_partitions(merged, table_path, ["MONTH"])
-    return months
+    """The fact: of all batches' rows the first per (IDPEL, MONTH) by file order."""
+    return first_per_key(read_table(spark, table_path), ["IDPEL", "MONTH"], FILE_ORDER).select(*POSTPAID_COLUMNS)
+
+
+def merge_postpaid_batch(spark: SparkSession, batch: DataFrame, table_path: str, master: DataFrame, batch_id: int) -> None:
+    """Add a batch of landed postpaid rows to the month-partitioned fact.
+
+    Every month in the batch gets one folder of its own for it, put in place by a single
+    rename; stored rows are never touched, so a crash can't lose any, and a replayed batch
+    replaces only itself. Which row of a customer counts is settled when the fact is read."""
+    fact = ingest_billing_postpaid(batch, master).withColumn("BATCH_ID", F.lit(batch_id))
+    publish_partitions(fact, table_path, ["MONTH", "BATCH_ID"])
 
 
 def stream_ingest_billing(
@@ -107,12 +94,12 @@ def stream_ingest_billing(
     max_files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Incremental postpaid ingest rewriting only the months each batch touches.
+    """Incremental postpaid ingest adding only to the months each batch touches.
     `master` is the coordinate master (see build_location_master)."""
     stream = landing_stream(spark, landing_dir, BILLING_POSTPAID, max_files_per_trigger)
     return run_batches(
         stream,
-        lambda b, i: merge_postpaid_batch(spark, b, table_path, master),
+        lambda b, i: merge_postpaid_batch(spark, b, table_path, master, i),
         checkpoint_path,
         "ingest_billing",
         available_now,

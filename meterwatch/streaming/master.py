@@ -10,34 +10,16 @@ from meterwatch.operators.dedup import first_per_key
 from meterwatch.plans.facts import MASTER_COLUMNS, build_location_master
 from meterwatch.sources.schemas import LOCATION_SOURCES
 from meterwatch.sources.sinks import read_table
-from meterwatch.streaming.common import (
-    landing_stream,
-    path_exists,
-    publish_partitions,
-    run_batches,
-    touched_values,
-)
-
-
-def upsert_master_batch(spark: SparkSession, batch: DataFrame, master_path: str) -> list[str]:
-    """Best row per (MONTH, IDPEL) of the batch replaces the stored row only
-    when strictly better (valid beats invalid, then higher priority); on a tie
-    the stored (earlier) row stays. Only touched months are rewritten."""
-    best = build_location_master(batch).checkpoint(eager=True)
-    months = touched_values(best, "MONTH")
-    if not months:
-        return []
-    stored = read_table(spark, master_path) if path_exists(spark, master_path) else None
-    merged = best
-    if stored is not None:
-        old = stored.where(F.col("MONTH").isin(*months)).select(*MASTER_COLUMNS).withColumn("_age", F.lit(0))
-        both = old.unionByName(best.withColumn("_age", F.lit(1)))
-        merged = first_per_key(
-            both, ["MONTH", "IDPEL"], [F.col("VALID").desc(), F.col("PRIORITY").desc(), F.col("_age").asc()]
-        ).drop("_age")
-    merged = merged.select(*MASTER_COLUMNS).checkpoint(eager=True)
-    publish_partitions(merged, master_path, ["MONTH"])
-    return months
+from meterwatch.streaming.common import landing_stream, publish_partitions, run_batches
+
+
+def upsert_master_batch(spark: SparkSession, batch: DataFrame, master_path: str, batch_id: int) -> None:
+    """Add the batch's best row per (MONTH, IDPEL), one folder per month and batch.
+
+    Stored rows are never touched, so a crash can't lose any, and a replayed batch replaces
+    only itself."""
+    best = build_location_master(batch).withColumn("BATCH_ID", F.lit(batch_id))
+    publish_partitions(best, master_path, ["MONTH", "BATCH_ID"])
 
 
 def stream_upsert_master(
@@ -46,9 +28,12 @@ def stream_upsert_master(
 ) -> StreamingQuery:
     stream = landing_stream(spark, landing_dir, LOCATION_SOURCES, max_files_per_trigger)
     return run_batches(
-        stream, lambda b, i: upsert_master_batch(spark, b, master_path), checkpoint_path, "upsert_master", available_now
+        stream, lambda b, i: upsert_master_batch(spark, b, master_path, i), checkpoint_path, "upsert_master", available_now
     )
 
 
 def read_master_table(spark: SparkSession, master_path: str) -> DataFrame:
-    return read_table(spark, master_path).select(*MASTER_COLUMNS)
+    """The master: a later batch's row counts only when strictly better (valid beats
+    invalid, then higher priority); on a tie the earlier one stays."""
+    order = [F.col("VALID").desc(), F.col("PRIORITY").desc(), F.col("BATCH_ID")]
+    return first_per_key(read_table(spark, master_path), ["MONTH", "IDPEL"], order).select(*MASTER_COLUMNS)

@@ -16,6 +16,7 @@ from meterwatch.plans.facts import (
 from meterwatch.sources.landing import read_landed
 from meterwatch.streaming.billing import (
     DEDUP_COLUMNS,
+    merge_postpaid_batch,
     read_dedup_table,
     read_postpaid_table,
     scoped,
@@ -86,6 +87,22 @@ def test_stream_billing_equal_batch(spark, small):
     assert rows(read_postpaid_table(spark, table), want_df.columns) == rows(want_df, want_df.columns)
 
 
+def test_billing_batch_cut_off_while_publishing_loses_nothing(spark, small):
+    """A crash leaves some months of a batch unpublished; its replay completes them."""
+    table = os.path.join(tempfile.mkdtemp(prefix="billing-crash-"), "t")
+    raw = read_landed(spark, small, "billing_postpaid")
+    master = build_location_master(read_landed(spark, small, "location_sources")).checkpoint(eager=True)
+    files = sorted(r[0] for r in raw.select("SOURCE_FILE").distinct().collect())
+    first, second = (raw.where(c) for c in (F.col("SOURCE_FILE") < files[len(files) // 2], F.col("SOURCE_FILE") >= files[len(files) // 2]))
+    merge_postpaid_batch(spark, first, table, master, 0)
+    before = rows(read_postpaid_table(spark, table), ["IDPEL", "MONTH"])
+    merge_postpaid_batch(spark, second.where(F.col("SOURCE_FILE") == files[-1]), table, master, 1)
+    assert set(before) <= set(rows(read_postpaid_table(spark, table), ["IDPEL", "MONTH"]))
+    merge_postpaid_batch(spark, second, table, master, 1)
+    want = ingest_billing_postpaid(raw, master)
+    assert rows(read_postpaid_table(spark, table), want.columns) == rows(want, want.columns)
+
+
 def test_stream_dedup_first_equal_batch(spark, small):
     base = tempfile.mkdtemp(prefix="stream-dedup-")
     landing = os.path.join(base, "landing")
