@@ -37,8 +37,9 @@ def keep_unseen(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def keep_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """A sample with the target shares of sources, languages and topics."""
-    return mix(docs, MIXTURE).where("sampled").select(docs.columns)
+    """All documents with words, and in `repeats` how often each is to be read to meet the target
+    shares of sources, languages and topics."""
+    return mix(docs, MIXTURE, repeat=True).where("sampled").select(*docs.columns, "repeats")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -61,9 +61,9 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents a mixture with flatter shares of sources, languages and topics takes."""
-    return mix(read_table(spark, data_dir, "documents"), MIXTURE).select(
-        "doc_id", "source", "lang", "topic", "tokens", "probability", "sampled"
+    """How often a mixture with flatter shares of sources, languages and topics takes each document."""
+    return mix(read_table(spark, data_dir, "documents"), MIXTURE, repeat=True).select(
+        "doc_id", "source", "lang", "topic", "tokens", "probability", "repeats", "sampled"
     )
 
 

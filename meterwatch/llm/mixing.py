@@ -2,11 +2,13 @@
 
 Iterative proportional fitting: documents are counted by source, language and topic, and
 the tokens of these cells are scaled to each set of targets in turn until all hold. A
-cell's documents are then sampled with a probability in proportion to its scale.
+cell's documents are then taken at a rate in proportion to its scale: below 1 a part of
+them, above 1 all of them, some or all repeatedly.
 """
 
 from __future__ import annotations
 
+import math
 import warnings
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -27,6 +29,8 @@ TOPICS: Mapping[str, Sequence[str]] = {
 }
 #: Rounds between two looks at the remaining error, and the relative error that is good enough.
 ROUNDS, TOLERANCE = 4, 1e-6
+#: Where documents may repeat: the share of all tokens, in the cells that need the least, that doesn't set the level.
+ASIDE = 0.01
 
 
 def topic_hits(text: Column, topics: Mapping[str, Sequence[str]] = TOPICS) -> Column:
@@ -93,19 +97,26 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | float]) -
 
 def mix(
     df: DataFrame, targets: Mapping[str, Mapping[str, float] | float], id_column: str = "doc_id",
-    text_column: str = "text", seed: int = 29,
+    text_column: str = "text", seed: int = 29, repeat: bool = False,
 ) -> DataFrame:
-    """`df` with topic, tokens, `probability` and `sampled`.
+    """`df` with topic, tokens, `probability`, `repeats` (how often a document is taken) and `sampled`.
 
     The dimensions are columns of `df`, or "topic", which is told from the text. Tokens are
-    counted as words. The cell that needs the most relative to what it has is kept whole,
-    the others in proportion, so expected shares of the sampled tokens equal the targets.
+    counted as words. Expected shares of the sampled tokens equal the targets.
+
+    Without `repeat` no document is taken twice: the cell that needs the most relative to
+    what it has is kept whole and the others in proportion, so one scarce cell can make the
+    sample small. With `repeat` no document of a cell with a target is lost: the large cells
+    that need the least are taken once and scarcer ones more often, as `repeats` says; count
+    each document that often. Cells that need even less, with a hundredth of the tokens
+    together, are also taken once, and so exceed their targets.
+
     The choice depends on the seed and the id only (the text where the id is null), so
     repeated rows are chosen alike. Missing values of a dimension count as a value. Texts
     without words have no weight but share their cell's probability; a cell without any
     words has probability 0. Columns that have the names of the added ones are replaced.
     """
-    added = ("topic", "tokens", "probability", "sampled")
+    added = ("topic", "tokens", "probability", "repeats", "sampled")
     kept = [F.col(f"`{c}`") for c in df.columns if c not in added]
     names = list(targets)
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
@@ -122,10 +133,18 @@ def mix(
     cells = stored(rows.groupBy(*names).agg(F.sum("tokens").alias("tokens")), "cells")
     cells = rake(cells, targets)
     scale = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0)
-    most = cells.agg(F.max(scale)).first()[0] or 1.0
-    chances = stored(cells.select(*[F.col(d).alias(f"cell_{d}") for d in names], (scale / most).alias("probability")), "chances")
+    if repeat:
+        # Rounded up, so that the percentile keeps few distinct values however many cells there are.
+        least = F.percentile(F.ceil(F.log(F.when(scale > 0, scale)) * 1000) / 1000, F.lit(ASIDE), F.col("tokens"))
+        unit = math.exp(cells.agg(least).first()[0] or 0.0)
+        rate = F.when(scale > 0, F.greatest(scale / unit, F.lit(1.0))).otherwise(0.0)
+    else:
+        rate = scale / (cells.agg(F.max(scale)).first()[0] or 1.0)
+    rates = stored(cells.select(*[F.col(d).alias(f"cell_{d}") for d in names], rate.alias("rate")), "rates")
     same = reduce(Column.__and__, [F.col(d).eqNullSafe(F.col(f"cell_{d}")) for d in names])
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11) / F.lit(float(1 << 53))
-    return rows.join(chances, same, "left").select(
-        "row.*", *(["topic"] if "topic" in names else []), "tokens", "probability", (draw < F.col("probability")).alias("sampled")
+    repeats = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
+    return rows.join(rates, same, "left").select(
+        "row.*", *(["topic"] if "topic" in names else []), "tokens", F.least("rate", F.lit(1.0)).alias("probability"),
+        repeats.alias("repeats"), (repeats > 0).alias("sampled"),
     )

@@ -109,6 +109,18 @@ def test_mixture_meets_its_targets(spark):
     assert mix(rows.limit(0), {"source": 0.5}).count() == 0
 
 
+def test_a_rare_cell_costs_no_other_document(spark):
+    rows = spark.range(5_000).select(
+        F.col("id").alias("doc_id"), F.lit("some words here").alias("text"),
+        F.when(F.col("id") == 0, "rare").when(F.col("id") % 5 == 0, "b").otherwise("a").alias("source"),
+    )
+    mixed = mix(rows, {"source": 0.5}, repeat=True)
+    assert mixed.where("sampled").count() == 5_000
+    taken = {r["source"]: r["n"] for r in mixed.groupBy("source").agg(F.sum("repeats").alias("n")).collect()}
+    assert taken["a"] == 4_000 and abs(taken["b"] / taken["a"] - (999 / 4_000) ** 0.5) < 0.03
+    assert taken["rare"] in (63, 64)
+
+
 def test_token_cache_encodes_only_misses(spark, docs, scratch_dir):
     path, cache = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), f"{scratch_dir}/token-cache"
     from tokenizers import Tokenizer
