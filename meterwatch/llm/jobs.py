@@ -109,5 +109,5 @@ def locate_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the passages of three or more lines that stand somewhere before."""
+    """All documents without the passages of several lines or sentences that stand somewhere before."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents"))

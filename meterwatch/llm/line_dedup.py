@@ -1,49 +1,100 @@
-"""Passages that many documents share, found by overlapping windows of three lines.
+"""Passages that many documents share, found by overlapping windows of lines and sentences.
 
-Every three consecutive lines are hashed. A window that occurs again later, in the same
-document or another, is a repetition; the lines that such windows cover are removed, and
-overlapping windows merge into one passage. The first occurrence stays.
+Every three consecutive lines are hashed, and so are runs of up to three sentences, since
+a paragraph is often one line. A window that occurs again later, in the same document or
+another, is a repetition; the text that such windows cover is removed, and overlapping
+windows merge into one passage. The first occurrence stays.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_LINES = 3
+#: UTF-8 bytes from which three sentences count, so that initials and short replies don't; and one or two.
+THREE_SENTENCES, FEWER_SENTENCES = 100, 250
+SENTENCE_END = re.compile(r"[.!?]+[\"'”’)\]]*\s+|[。！？]+[”’」』）]*\s*")
+
+
+def _sentences(text: str) -> tuple[list[str], list[int]]:
+    """The text's sentences with the white space after them, none longer than a line, and
+    the place of each line's first one; at the end the number of all."""
+    sentences, starts = [], []
+    for line in text.split("\n"):
+        starts.append(len(sentences))
+        begin = 0
+        for end in SENTENCE_END.finditer(line):
+            if end.end() < len(line):
+                sentences.append(line[begin : end.end()])
+                begin = end.end()
+        sentences.append(line[begin:])
+    return sentences, [*starts, len(sentences)]
+
+
+def _passages(text: str) -> Iterator[tuple[int, int, bytes]]:
+    """Every window's first sentence, the one after its last, and what is compared."""
+    sentences, starts = _sentences(text)
+    bare = [sentence.strip().encode("utf-8", "surrogatepass") for sentence in sentences]
+    filled = [k for k, sentence in enumerate(bare) if sentence]
+    runs = [bare[k] for k in filled]
+    sizes = [len(run) for run in runs]
+    short = [0]  # how many of the three-sentence runs before each place are too short to count
+    for i, size in enumerate(sizes):
+        if size >= FEWER_SENTENCES:
+            yield filled[i], filled[i] + 1, runs[i]
+        if i + 1 < len(runs) and size + sizes[i + 1] >= FEWER_SENTENCES:
+            yield filled[i], filled[i + 1] + 1, b" ".join(runs[i : i + 2])
+        counts = i + 2 < len(runs) and size + sizes[i + 1] + sizes[i + 2] >= THREE_SENTENCES
+        if counts:
+            yield filled[i], filled[i + 2] + 1, b" ".join(runs[i : i + 3])
+        short.append(short[-1] + (not counts))
+    before = [bisect_left(filled, start) for start in starts]
+    for k in range(len(starts) - WINDOW_LINES):
+        i, j = before[k], before[k + WINDOW_LINES]
+        # Lines whose sentences all stand in runs that count are found by those.
+        if i < j and (j - i < 3 or short[j - 2] > short[i]):
+            lines = [b"".join(s.encode("utf-8", "surrogatepass") for s in sentences[starts[n] : starts[n + 1]]).strip() for n in range(k, k + WINDOW_LINES)]
+            yield starts[k], starts[k + WINDOW_LINES], b"\n".join(lines)
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document the 128-bit hash of every window of lines, as two integers."""
+    """Per document the 128-bit hash of every window, as two integers."""
     for batch in batches:
-        rows, places, high, low = [], [], [], []
+        rows, places, ends, digests = [], [], [], []
         for i, text in enumerate(batch.column(2)):
-            lines = [line.strip() for line in (text.as_py() or "").split("\n")]
-            for k in range(len(lines) - WINDOW_LINES + 1):
-                window = lines[k : k + WINDOW_LINES]
-                if any(window):
-                    digest = xxhash.xxh3_128_intdigest("\n".join(window))
-                    rows.append(i)
-                    places.append(k)
-                    high.append((digest >> 64) - (1 << 63))
-                    low.append((digest & (1 << 64) - 1) - (1 << 63))
+            for place, end, passage in _passages(text.as_py() or ""):
+                rows.append(i)
+                places.append(place)
+                ends.append(end)
+                digests.append(xxhash.xxh3_128_digest(passage))
         at = pa.array(rows, pa.int64())
+        halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(at), batch.column(1).take(at), pa.array(places, pa.int32()),
-             pa.array(high, pa.int64()), pa.array(low, pa.int64())],
-            names=["id", "print", "place", "high", "low"],
+            [batch.column(0).take(at), batch.column(1).take(at), pa.array(places, pa.int32()), pa.array(ends, pa.int32()),
+             pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy())],
+            names=["id", "print", "place", "end", "high", "low"],
         )
 
 
-def _cut(text: str, windows: list[int]) -> tuple[str, int]:
-    """The text without the lines that the windows cover, and how many those are."""
-    covered = {k + i for k in windows for i in range(WINDOW_LINES)}
-    lines = text.split("\n")
-    return "\n".join(line for k, line in enumerate(lines) if k not in covered), len(covered)
+def _cut(text: str, windows: list[dict[str, int]]) -> tuple[str, int]:
+    """The text without the sentences that the windows cover, and how many lines lost any."""
+    covered = {k for window in windows for k in range(window["place"], window["end"])}
+    sentences, starts = _sentences(text)
+    lines, changed = [], 0
+    for begin, end in zip(starts, starts[1:]):
+        left = [sentences[k] for k in range(begin, end) if k not in covered]
+        changed += len(left) < end - begin
+        if left:
+            lines.append("".join(left))
+    return "\n".join(lines), changed
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,9 +111,11 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_lines(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row of `df`: id, the text without repeated passages, and `removed_lines`.
 
-    Lines are compared without white space at their ends; windows of blank lines don't
-    count. The first occurrence is the one with the smallest id, then the highest place
-    in the text. Texts of fewer than three lines, null and empty texts stay as they are.
+    Passages are three lines or more, three sentences of 100 bytes or more together, or one
+    or two of 250 or more. A line goes when all its sentences do; `removed_lines` counts
+    the lines that lost any. Lines and sentences are compared without white space at their
+    ends; windows of blank lines don't count. The first occurrence is the one with the
+    smallest id, then the highest place in the text. Null and empty texts stay as they are.
     Rows that repeat id and text are one document and are cut alike; rows without an id
     are compared like any others, the null id being the smallest.
     """
@@ -70,14 +123,14 @@ def remove_repeated_lines(df: DataFrame, id_column: str = "doc_id", text_column:
         "print", F.xxhash64("text")
     )
     kind = docs.schema["id"].dataType.simpleString()
-    windows = docs.select("id", "print", "text").mapInArrow(_windows, f"id {kind}, print long, place int, high long, low long")
+    windows = docs.select("id", "print", "text").mapInArrow(_windows, f"id {kind}, print long, place int, end int, high long, low long")
     first = windows.groupBy("high", "low").agg(
-        F.min(F.struct("id", "print", "place")).alias("first"), F.count(F.lit(1)).alias("n")
+        F.min(F.struct("id", "print", "place", "end")).alias("first"), F.count(F.lit(1)).alias("n")
     ).where("n > 1")
     later = (
         windows.join(first, ["high", "low"])
-        .where(~F.struct("id", "print", "place").eqNullSafe(F.col("first")))
-        .groupBy("id", "print").agg(F.collect_set("place").alias("windows"))
+        .where(~F.struct("id", "print", "place", "end").eqNullSafe(F.col("first")))
+        .groupBy("id", "print").agg(F.collect_set(F.struct("place", "end")).alias("windows"))
         .withColumnsRenamed({"id": "cut_id", "print": "cut_print"})
     )
     same = docs["id"].eqNullSafe(later["cut_id"]) & (docs["print"] == later["cut_print"])

@@ -173,3 +173,13 @@ def test_later_occurrences_of_passages_go(spark):
     rows = [(1, f"start\n{passage}\nend"), (2, f"other\n{passage}"), (3, "line one\nline two"), (4, None), (None, "a\nb\nc")]
     found = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {1: (rows[0][1], 0), 2: ("other", 4), 3: (rows[2][1], 0), 4: (None, 0), None: ("a\nb\nc", 0)}
+
+
+def test_repeated_passages_inside_a_line_go(spark):
+    three = "The first sentence has quite a few words. The second one has as many words as that! Does the third one have more?"
+    long = f"{prose(60)}."
+    initials = "By J. R. R. Smith"
+    rows = [(1, f"A start. {three} An end."), (2, f"Other words. {three} More words.\nlast"), (3, long), (4, f"{long}\nown line"),
+            (5, f"{initials} of here."), (6, f"{initials} of there.")]
+    found = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: (text, 0) for i, text in rows} | {2: ("Other words. More words.\nlast", 1), 4: ("own line", 1)}
