@@ -12,17 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwatch.llm.decontamination import remove_leaks
-from meterwatch.llm.jobs import MIXTURE, QUALITY_POLICY, SHARDS
+from meterwatch.llm.jobs import MIXTURE, SHARDS
 from meterwatch.llm.mixing import mix
 from meterwatch.llm.near_duplicates import near_duplicates
 from meterwatch.llm.quality import ledger, passes
 from meterwatch.llm.sharding import interleave
 from meterwatch.llm.storage import read_table, stored
 
+QUALITY_POLICY = "corpus-1"
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that break no quality rule."""
-    return ledger(docs).where(passes(QUALITY_POLICY)).select(docs.columns)
+    """Documents of any length that have words and break no other quality rule."""
+    return ledger(docs).where(passes(QUALITY_POLICY) & (F.col("measured.n_words") > 0)).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -36,6 +36,8 @@ BASE_RULES = ("too_short", "repeated_words")
 POLICIES: Mapping[str, Sequence[str]] = {
     "base-1": BASE_RULES,
     "prose-1": tuple(name for name, _ in RULES),
+    # A short text can be a good one: training reads it beside others.
+    "corpus-1": tuple(name for name, _ in RULES if name != "too_short"),
 }
 
 

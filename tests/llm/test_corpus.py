@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from meterwatch.llm import chat, decontamination, personal_data, web_archive
 from meterwatch.llm.line_dedup import remove_repeated_lines
 from meterwatch.llm.mixing import mix
@@ -74,6 +75,12 @@ def test_quality_ledger(spark, docs):
     assert short["broken"] == entries.where("measured.n_words < 50").count() == entries.where(~passes("base-1")).count()
 
 
+def test_the_corpus_keeps_short_texts(spark):
+    rows = [(1, "A short and clean text."), (2, " \n"), (3, None), (4, "same words here " * 9), (5, prose(80))]
+    kept = corpus_pipeline.keep_quality(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r["doc_id"] for r in kept.collect()} == {1, 5}
+
+
 def test_leaks_are_found_despite_edits(spark):
     item = prose(30)
     edited = item.replace(item[40:42], "", 1)
