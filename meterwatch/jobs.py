@@ -381,7 +381,7 @@ def merge_months(
 
 def executive_charts(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
     f = Facts(spark, data_dir)
-    return executive.executive_charts(f.readings, f.latest_inspection, month)
+    return executive.executive_charts(f.readings, f.latest_inspection, f.prepaid_core, f.postpaid_core, month)
 
 
 def suspect_analytics(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:

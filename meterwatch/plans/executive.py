@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwatch.functions import number_or_null
-from meterwatch.plans import recurrence, suspect
+from meterwatch.plans import recurrence, statistics, suspect
 from meterwatch.plans.inspections import with_outcome
 from meterwatch.operators.materialize import materialize
 from meterwatch.operators.scalar import attach
@@ -326,9 +326,35 @@ def _long(df: DataFrame, chart: str, label: str, value: str, series: Column | No
     )
 
 
-def executive_charts(readings: DataFrame, latest: DataFrame, month: str) -> DataFrame:
-    """All chart frames of the executive page for one month in long form
-    (CHART, LABEL, SERIES, VALUE).
+def _measures(df: DataFrame, chart: str, label: Column) -> DataFrame:
+    """Every number of a statistics frame as a row of its own, named by SERIES."""
+    names = [f.name for f in df.schema if f.dataType.simpleString() in ("double", "bigint", "int")]
+    pairs = F.array(*[F.struct(F.lit(c).alias("SERIES"), F.col(c).cast("double").alias("VALUE")) for c in names])
+    return df.select(label.alias("LABEL"), F.explode(pairs).alias("p")).select(
+        F.lit(chart).alias("CHART"), "LABEL", "p.SERIES", "p.VALUE"
+    )
+
+
+def _statistics(readings: DataFrame, month: str) -> list[DataFrame]:
+    """The statistics of the executive page; pairs are labelled 'Y ~ X'."""
+    features = materialize(statistics.feature_table(readings, month))
+    recent = materialize(month_slice(readings, month))
+    pair = F.concat_ws(" ~ ", "FEATURE_Y", "FEATURE_X")
+    return [
+        _measures(statistics.correlation_target(features), "correlation_target", F.col("FEATURE")),
+        _measures(statistics.regression_target(features), "regression_target", F.col("FEATURE")),
+        _long(statistics.feature_importance(features), "feature_importance", "FEATURE", "IMPORTANCE", F.col("DIRECTION")),
+        _measures(statistics.correlation_pairs(recent, month), "correlation_pairs", pair),
+        _measures(statistics.regression_pairs(recent, month), "regression_pairs", pair),
+        _long(statistics.correlation_importance(recent, month), "correlation_importance", "FEATURE", "IMPORTANCE", F.col("DIRECTION")),
+    ]
+
+
+def executive_charts(
+    readings: DataFrame, latest: DataFrame, prepaid: DataFrame, postpaid: DataFrame, month: str
+) -> DataFrame:
+    """All chart frames and statistics of the executive page for one month in
+    long form (CHART, LABEL, SERIES, VALUE).
 
     The charts share one month slice: the location profile up to the month is
     materialised once (`materialize`) and every chart aggregates it, instead of
@@ -346,6 +372,12 @@ def executive_charts(readings: DataFrame, latest: DataFrame, month: str) -> Data
         _long(recurrence.repeat_frequency(hist, month), "repeat_frequency", "N_MONTHS", "LOCATIONS"),
         _long(priority_by_class(hist, month), "priority_by_class", "CATEGORY", "SCORE"),
         _long(priority_by_unitap(hist, month), "priority_by_unitap", "UNITAP", "SCORE"),
+        _long(customer_type_totals(prepaid, postpaid, month), "customer_type_totals", "CUSTOMER_TYPE", "TOTAL"),
+        _long(
+            customer_type_classes(prepaid, postpaid, month), "customer_type_classes", "CLASSIFICATION", "TOTAL",
+            F.col("CUSTOMER_TYPE"),
+        ),
+        *_statistics(readings, month),
     ]
     cov = inspection_coverage(hist, latest, month)
     stacked = cov.select(

@@ -35,6 +35,9 @@ def charts(spark):
         ("repeat_frequency", "repeat_frequency", "N_MONTHS", "LOCATIONS", None),
         ("priority_by_class", "priority_by_class", "CATEGORY", "SCORE", None),
         ("priority_by_unitap", "priority_by_unitap", "UNITAP", "SCORE", None),
+        ("customer_type_totals", "customer_type_totals", "CUSTOMER_TYPE", "TOTAL", None),
+        ("customer_type_classes", "customer_type_classes", "CLASSIFICATION", "TOTAL", "CUSTOMER_TYPE"),
+        ("correlation_importance", "correlation_importance", "FEATURE", "IMPORTANCE", "DIRECTION"),
     ],
 )
 def test_chart_equals_report(spark, charts, chart, job, label, value, series):
@@ -46,6 +49,18 @@ def test_chart_equals_report(spark, charts, chart, job, label, value, series):
         assert math.isclose(got[k], want[k], rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_statistics_equal_their_reports(spark, charts):
+    path, out = charts
+    for job, measures in (("correlation_target", ("R", "P_VALUE", "N")), ("regression_target", ("SLOPE", "INTERCEPT", "R2"))):
+        for r in getattr(jobs, job)(spark, path).collect():
+            for m in measures:
+                assert out[job][(r.FEATURE, m)] == pytest.approx(r[m], rel=1e-6, abs=1e-9)
+    for job in ("correlation_pairs", "regression_pairs"):
+        rows = getattr(jobs, job)(spark, path).collect()
+        assert {label for label, _ in out[job]} == {f"{r.FEATURE_Y} ~ {r.FEATURE_X}" for r in rows}
+    assert sum(out["feature_importance"].values()) > 0
+
+
 def test_coverage_block_equals_report(spark, charts):
     path, out = charts
     cov = jobs.inspection_coverage(spark, path).collect()[0].asDict()
