@@ -10,6 +10,7 @@ from meterwatch.llm.decontamination import find_leaks
 from meterwatch.llm.line_dedup import remove_repeated_lines
 from meterwatch.llm.mixing import mix
 from meterwatch.llm.near_duplicates import near_duplicates
+from meterwatch.llm.phrases import collocations, frequent_phrases
 from meterwatch.llm.personal_data import PATTERNS, find_personal_data
 from meterwatch.llm.quality import BASE_RULES, ledger, mask, passes
 from meterwatch.llm.sharding import interleave
@@ -111,3 +112,8 @@ def locate_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the passages of several lines or sentences that stand somewhere before."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most, of those found 30 times or more."""
+    return collocations(stored(frequent_phrases(read_table(spark, data_dir, "documents"), least=30), "phrases"), top=2000)
