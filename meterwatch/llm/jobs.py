@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from meterwatch.llm import chat
 from meterwatch.llm.decontamination import find_leaks
+from meterwatch.llm.licences import scan_licences
 from meterwatch.llm.line_dedup import remove_repeated_lines
 from meterwatch.llm.mixing import mix
 from meterwatch.llm.near_duplicates import near_duplicates
-from meterwatch.llm.phrases import collocations, frequent_phrases
 from meterwatch.llm.personal_data import PATTERNS, find_personal_data
+from meterwatch.llm.phrases import collocations, frequent_phrases
 from meterwatch.llm.quality import BASE_RULES, ledger, mask, passes
 from meterwatch.llm.sharding import interleave
 from meterwatch.llm.storage import read_table, shared_folder, stored
 from meterwatch.llm.token_counts import count_tokens, default_tokenizer
 from meterwatch.llm.web_archive import read_archive, resolve, write_archive
+from meterwatch.llm.whitening import whiten
 
 SHARDS = 40
 TOKEN_LIMIT = 2048
@@ -117,3 +119,13 @@ def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most, of those found 30 times or more."""
     return collocations(stored(frequent_phrases(read_table(spark, data_dir, "documents"), least=30), "phrases"), top=2000)
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings in their eight leading components, scaled to unit variance."""
+    return whiten(read_table(spark, data_dir, "embeddings"), components=8)
+
+
+def find_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names, and how far they bind a reuser."""
+    return scan_licences(read_table(spark, data_dir, "documents"))
