@@ -40,7 +40,12 @@ def is_standard_category(c: Column | str) -> Column:
     return F.coalesce(as_col(c).isin(*CATEGORIES), F.lit(False))
 
 
+def labels_of(label: Column | str) -> Column:
+    """The distinct canonical categories of a possibly comma-separated label, without blank ones."""
+    parts = F.transform(F.split(as_col(label).cast("string"), ","), canonical_category)
+    return F.array_distinct(F.filter(parts, lambda part: part != ""))
+
+
 def category_member(label: Column | str, category: str) -> Column:
-    """Does a possibly comma-separated label contain `category`?"""
-    parts = F.split(_collapsed(as_col(label)), r"\s*,\s*")
-    return F.coalesce(F.array_contains(parts, category.upper()), F.lit(False))
+    """Does a possibly comma-separated label contain `category`, in any spelling?"""
+    return F.coalesce(F.array_contains(labels_of(label), canonical_category(F.lit(category))), F.lit(False))

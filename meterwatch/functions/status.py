@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from meterwatch.functions.text import as_col
-from meterwatch.vocab import STATUS_FINDING, STATUS_NORMAL, STATUS_NOT_INSPECTED
+from meterwatch.vocab import NON_FINDING_DLPD, STATUS_FINDING, STATUS_NORMAL, STATUS_NOT_INSPECTED
 
 
 def outcome_of(status_kwh: Column | str, update_status: Column | str) -> Column:
@@ -23,3 +23,8 @@ def inspection_status(
     return F.when(~inspected, F.lit(STATUS_NOT_INSPECTED)).otherwise(
         outcome_of(status_kwh, update_status)
     )
+
+
+def is_finding(dlpd: Column | str) -> Column:
+    """Whether an inspection's violation class names a violation."""
+    return ~F.upper(F.trim(F.coalesce(as_col(dlpd), F.lit("")))).isin(*NON_FINDING_DLPD)

@@ -9,8 +9,6 @@ normalised id.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,10 +18,10 @@ from meterwatch.plans.inspections import ORDER_FIELDS, with_billing_status
 from meterwatch.plans.recurrence import postpaid_repeat
 from meterwatch.operators.dedup import last_per_key
 from meterwatch.operators.scalar import attach
-from meterwatch.plans.suspect import best_master_pair
-from meterwatch.vocab import OPERATING_AREA, STATUS_FINDING, STATUS_NORMAL, STATUS_NOT_INSPECTED
+from meterwatch.plans.suspect import best_master_pair, contains_text, equality_filters, with_position
+from meterwatch.vocab import INSPECTED, NOT_INSPECTED, OPERATING_AREA, STATUS_FINDING, STATUS_NORMAL, STATUS_NOT_INSPECTED
 
-ALL_MONTH_SENTINELS = ("", "ALL", "__ALL_MONTHS__", "SEMUA BULAN")
+ALL_MONTH_SENTINELS = ("", "ALL", "ALL_MONTHS", "__ALL_MONTHS__", "SEMUA", "SEMUA BULAN")
 
 
 def month_parameter(value: str | None) -> str | None:
@@ -119,6 +117,20 @@ def dlpd_customers(
     )
 
 
+def with_outcome_filter(customers: DataFrame, outcome: str | None) -> DataFrame:
+    """Customers with the given inspection outcome: 'normal' or 'temuan' (a finding), 'belum'
+    (not inspected) or 'sudah' (inspected, whatever the outcome). Blank filters nothing."""
+    wanted = (outcome or "").strip().upper()
+    if not wanted:
+        return customers
+    if wanted in ("SUDAH", INSPECTED):
+        return customers.where(F.col("STATUS") != STATUS_NOT_INSPECTED)
+    wanted = STATUS_NOT_INSPECTED if wanted == NOT_INSPECTED else wanted
+    if wanted not in (STATUS_NORMAL, STATUS_FINDING, STATUS_NOT_INSPECTED):
+        raise ValueError(f"unknown inspection outcome {outcome!r}")
+    return customers.where(F.col("STATUS") == wanted)
+
+
 def dlpd_customers_filtered(
     postpaid: DataFrame,
     values: DataFrame,
@@ -130,7 +142,7 @@ def dlpd_customers_filtered(
 ) -> DataFrame:
     """IDPEL, NAMA, UNITAP, DLPD, STATUS of a month's customers narrowed by
     free-text search (IDPEL, NAMA, ALAMAT, case-insensitive), inspection outcome
-    ('normal' / 'temuan', both require an inspection), trimmed equality on unit
+    (see `with_outcome_filter`), trimmed equality on unit
     columns and on the problem code (DLPD). Blank parameters mean no filter."""
     rows = customers_of(postpaid, month)
     cond = F.lit(True)
@@ -142,12 +154,9 @@ def dlpd_customers_filtered(
     if problem is not None and problem.strip():
         cond = cond & (F.trim(F.coalesce("DLPD", F.lit(""))) == problem.strip())
     if search is not None and search.strip():
-        wanted = F.lower(F.lit(search.strip()))
-        cond = cond & reduce(or_, [F.contains(F.lower(name), wanted) for name in ("IDPEL", "NAMA", "ALAMAT")])
+        cond = cond & contains_text(("IDPEL", "NAMA", "ALAMAT"), search)
     filtered = with_billing_status(rows.where(cond).select("IDPEL", "NAMA", "UNITAP", "DLPD"), values, keep=())
-    if outcome is not None and outcome.strip():
-        wanted = {"normal": STATUS_NORMAL, "temuan": STATUS_FINDING}[outcome.strip().lower()]
-        filtered = filtered.where(F.col("STATUS") == wanted)
+    filtered = with_outcome_filter(filtered, outcome)
     return filtered.select("IDPEL", "NAMA", "UNITAP", "DLPD", "STATUS")
 
 
@@ -222,13 +231,13 @@ def filter_options(prepaid: DataFrame, fields=FILTER_FIELDS) -> DataFrame:
     return pairs.where(F.col("VALUE").isNotNull() & (F.trim("VALUE") != "")).distinct()
 
 
-def dlpd_unit_trend(postpaid: DataFrame, values: DataFrame, month: str, months: int = 12) -> DataFrame:
+def dlpd_unit_trend(postpaid: DataFrame, values: DataFrame, month: str | None, months: int = 12) -> DataFrame:
     """MONTH, UNITUP, TOTAL, INSPECTED, INSPECTED_PCT for the `months` calendar
-    months ending at `month`: postpaid anomaly customers per service unit and
+    months ending at `month`, or for all months (None): postpaid anomaly customers per service unit and
     how many of them have an inspection (of any date)."""
     from meterwatch.functions.months import month_window
 
-    first, last = month_window(month, months)
+    first, last = month_window(month, months) if month else ("000000", "999999")
     rows = postpaid.where((F.col("MONTH") >= first) & (F.col("MONTH") <= last)).select("MONTH", "UNITUP", "IDPEL")
     c = with_billing_status(rows, values, keep=()).groupBy("MONTH", "UNITUP").agg(
         F.countDistinct("IDPEL").alias("TOTAL"),
@@ -275,3 +284,50 @@ def dlpd_customers_page(
     return attach(out, total).select(
         "IDPEL", "NAMA", "UNITUP", "DLPD", "STATUS", "REPEAT", "STATUS_KWH", "NAMA_PETUGAS", "LAST_TIME", "TOTAL"
     )
+
+
+def prepaid_customers(
+    prepaid: DataFrame,
+    values: DataFrame,
+    latest: DataFrame,
+    master: DataFrame,
+    month: str | None,
+    problem: str | None = None,
+    units: Mapping[str, str | None] | None = None,
+    outcome: str | None = None,
+) -> DataFrame:
+    """A month's prepaid anomaly customers with inspection status, recurrence, latest inspection
+    and map position, narrowed by problem text (KETERANGAN), units and inspection outcome.
+
+    REPEAT counts the customer's months on the list within half a year, whatever the problem.
+    Customers without a usable coordinate pair stay."""
+    cond = equality_filters(units, ("UNITUPI", "UNITAP", "UNITUP", "TARIF"))
+    if problem and problem.strip():
+        cond = cond & (F.col("KETERANGAN") == problem.strip().upper())
+    kept = ("IDPEL", "NAMA", "ALAMAT", "UNITUPI", "UNITAP", "UNITUP", "KETERANGAN")
+    rows = with_outcome_filter(with_billing_status(customers_of(prepaid, month).where(cond).select(*kept), values), outcome)
+    rows = rows.join(postpaid_repeat(prepaid, month), "IDPEL", "left")
+    return with_position(rows, latest, master).select(
+        *kept, "STATUS", "REPEAT", "STATUS_KWH", "NAMA_PETUGAS", "LAST_TIME", "LATITUDE", "LONGITUDE", "COORDINATE_SOURCE"
+    )
+
+
+def prepaid_by_unit(prepaid: DataFrame, values: DataFrame, month: str | None) -> DataFrame:
+    """Per service unit a month's prepaid anomaly customers by inspection status, and the inspected share."""
+    rows = customers_of(prepaid, month).select("IDPEL", "UNITUP")
+    c = with_billing_status(rows, values, keep=()).groupBy("UNITUP").agg(*_status_counts())
+    inspected = F.col("TOTAL") - F.col("BELUM")
+    return c.select("*", inspected.alias("INSPECTED"), _pct(inspected, F.col("TOTAL")).alias("INSPECTED_PCT"))
+
+
+BILLING_COLUMNS = (
+    "JENIS_LAYANAN", "MONTH", "IDPEL", "NAMA", "ALAMAT", "UNITUPI", "UNITAP", "UNITUP", "TARIF", "DAYA",
+    "DLPD", "KETERANGAN", "RPTAG", "PEMKWH",
+)
+
+
+def combined_billing(postpaid: DataFrame, prepaid: DataFrame) -> DataFrame:
+    """Both billing lists as one, each row marked with its customer type; columns a list lacks are NULL."""
+    marked = lambda df, name: df.withColumn("JENIS_LAYANAN", F.lit(name))
+    both = marked(postpaid, "PASCABAYAR").unionByName(marked(prepaid, "PRABAYAR"), allowMissingColumns=True)
+    return both.select(*BILLING_COLUMNS)

@@ -8,12 +8,15 @@ concentrates raw rows in one task.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwatch.functions import in_box
+from meterwatch.functions.categories import category_member
 from meterwatch.operators.scalar import attach
 from meterwatch.vocab import CATEGORIES, INSPECTED, NOT_INSPECTED, OPERATING_AREA, category_column_name
 
@@ -264,6 +267,41 @@ def location_reading_stats(readings: DataFrame, month: str, location: str) -> Da
     )
 
 
+def contains_text(columns: Sequence[str], text: str) -> Column:
+    """Whether one of the columns contains the text, whatever the case; no character is special."""
+    wanted = F.lower(F.lit(text.strip()))
+    return reduce(or_, [F.contains(F.lower(F.coalesce(name, F.lit(""))), wanted) for name in columns])
+
+
+UNIT_LEVELS = ("UNITUPI", "UNITAP", "UNITUP")
+
+
+def suspect_cube(readings: DataFrame) -> DataFrame:
+    """MONTH, LEVEL, UNIT, TARIFF, CATEGORY, LOCATIONS, READINGS for every drill-down.
+
+    Each row answers one choice of filters within a month: LEVEL 'ALL' or a unit column
+    with its value in UNIT, and a tariff and a category or NULL for no filter. Missing
+    values have no row of their own, but count wherever their column isn't filtered.
+
+    Readings are first reduced to one row per location and combination of values; only
+    those are repeated for the choices they meet.
+    """
+    values = ("MONTH", *UNIT_LEVELS, "TARIFF", "CATEGORY")
+    combined = readings.groupBy("LOCATION_CODE", *values).agg(F.count(F.lit(1)).alias("N"))
+    unit = lambda level, value: F.struct(F.lit(level).alias("LEVEL"), value.cast("string").alias("UNIT"))
+    levels = F.filter(F.array(*[unit(c, F.col(c)) for c in UNIT_LEVELS]), lambda u: u["UNIT"] != "")
+    any_unit = F.array(unit("ALL", F.lit(None)))
+    either = lambda c: F.when(F.col(c) != "", F.array(F.lit(None), F.col(c))).otherwise(F.array(F.lit(None).cast("string")))
+    choices = (
+        combined.withColumn("AT", F.explode(F.concat(any_unit, levels)))
+        .select("LOCATION_CODE", "N", "MONTH", "AT.*", F.explode(either("TARIFF")).alias("TARIFF"), "CATEGORY")
+        .withColumn("CATEGORY", F.explode(either("CATEGORY")))
+    )
+    return choices.groupBy("MONTH", "LEVEL", "UNIT", "TARIFF", "CATEGORY").agg(
+        F.countDistinct("LOCATION_CODE").alias("LOCATIONS"), F.sum("N").alias("READINGS")
+    )
+
+
 # --------------------------------------------------------------------------- with inspections
 
 
@@ -311,6 +349,38 @@ def suspect_detail_page(
     return out
 
 
+def suspect_detail_filtered(
+    readings: DataFrame,
+    inspections: DataFrame,
+    month: str,
+    filters: Mapping[str, str | None] | None = None,
+    category: str | None = None,
+    search: str | None = None,
+    inspection: str | None = None,
+) -> DataFrame:
+    """The month's readings that pass all filters; a blank parameter filters nothing.
+
+    `filters` are equalities on unit columns and tariff. `category` matches any label of
+    a comma list, in any spelling. `search` is plain text in code, name or label, in any
+    case. `inspection` keeps locations with (INSPECTED) or without (NOT_INSPECTED) an
+    inspection inside the month."""
+    rows = month_slice(readings, month, filters)
+    if category and category.strip():
+        rows = rows.where(category_member("SUSPECT_NAME", category))
+    if search and search.strip():
+        rows = rows.where(contains_text(("LOCATION_CODE", "LOCATION_NAME", "SUSPECT_NAME"), search))
+    if inspection and inspection.strip():
+        how = {INSPECTED: "left_semi", NOT_INSPECTED: "left_anti"}.get(inspection.strip().upper())
+        if how is None:
+            raise ValueError(f"inspection status must be {INSPECTED} or {NOT_INSPECTED}, not {inspection!r}")
+        inspected = month_inspection(inspections, month).select(F.col("IDPEL").alias("LOCATION_CODE"))
+        rows = rows.join(inspected, "LOCATION_CODE", how)
+    return rows.select(
+        "SOURCE_FILE", "ROW_NO", "LOCATION_CODE", "LOCATION_NAME", "READ_DATE", "SUSPECT_NAME",
+        "UNITUPI", "UNITAP", "UNITUP", "TARIFF",
+    )
+
+
 def best_master_pair(master: DataFrame) -> DataFrame:
     """IDPEL, M_LAT, M_LON: the valid pair of the id's latest snapshot having one."""
     best = F.max(F.struct("MONTH", "LATITUDE", "LONGITUDE"))
@@ -328,21 +398,29 @@ def suspect_map(readings: DataFrame, latest: DataFrame, master: DataFrame, month
     latest inspection's pair; a pair outside the operating area is not used;
     locations without a usable pair are kept with NULL coordinates."""
     locs = month_slice(readings, month).groupBy("LOCATION_CODE").agg(category_list().alias("CATEGORIES"))
+    return with_position(locs, latest, master, "LOCATION_CODE").select(
+        "LOCATION_CODE", "CATEGORIES", "LATITUDE", "LONGITUDE", "COORDINATE_SOURCE",
+        F.when(F.col("HAS_INSPECTION"), F.lit(INSPECTED)).otherwise(F.lit(NOT_INSPECTED)).alias("STATUS"),
+    )
+
+
+def with_position(rows: DataFrame, latest: DataFrame, master: DataFrame, id_column: str = "IDPEL") -> DataFrame:
+    """Adds LATITUDE, LONGITUDE, COORDINATE_SOURCE and HAS_INSPECTION to customers.
+
+    The master's pair counts as a whole, else the latest inspection's; a pair outside the
+    operating area counts as missing. Customers without a pair stay, with NULLs."""
     mp = best_master_pair(master)
-    mp = mp.where(in_box(F.col("M_LAT"), F.col("M_LON"), OPERATING_AREA))
+    mp = mp.where(in_box(F.col("M_LAT"), F.col("M_LON"), OPERATING_AREA)).withColumnRenamed("IDPEL", "_MID")
     ip = latest.select(F.col("IDPEL").alias("_IID"), F.col("LATITUDE").alias("I_LAT"), F.col("LONGITUDE").alias("I_LON"))
-    joined = locs.join(mp.withColumnRenamed("IDPEL", "LOCATION_CODE"), "LOCATION_CODE", "left").join(
-        ip, F.col("LOCATION_CODE") == F.col("_IID"), "left"
-    )
+    joined = rows.join(mp, rows[id_column] == F.col("_MID"), "left").join(ip, rows[id_column] == F.col("_IID"), "left")
     use_master = F.col("M_LAT").isNotNull() & F.col("M_LON").isNotNull()
     use_insp = in_box(F.col("I_LAT"), F.col("I_LON"), OPERATING_AREA)
     return joined.select(
-        "LOCATION_CODE",
-        "CATEGORIES",
+        *rows.columns,
         F.when(use_master, F.col("M_LAT")).when(use_insp, F.col("I_LAT")).alias("LATITUDE"),
         F.when(use_master, F.col("M_LON")).when(use_insp, F.col("I_LON")).alias("LONGITUDE"),
         F.when(use_master, F.lit("MASTER")).when(use_insp, F.lit("INSPECTION")).alias("COORDINATE_SOURCE"),
-        F.when(F.col("_IID").isNotNull(), F.lit(INSPECTED)).otherwise(F.lit(NOT_INSPECTED)).alias("STATUS"),
+        F.col("_IID").isNotNull().alias("HAS_INSPECTION"),
     )
 
 

@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterwatch.plans import facts as F_
 from meterwatch.plans.inspections import latest_inspection, latest_inspection_values
-from meterwatch.sources.landing import Landing
+from meterwatch.sources.landing import Landing, path_exists
+from meterwatch.sources.sinks import read_table
+
+#: The table every full load writes last.
+REGISTRY = "registry"
 
 
 class Facts:
@@ -69,26 +73,32 @@ class Facts:
         return latest_inspection_values(self.landing.field_inspections)
 
 
+def open_facts(spark: SparkSession, data_dir: str) -> Facts:
+    """The facts of a folder: read as written if `plans.build.build_facts` made it, else derived
+    from the landed tables there."""
+    return WrittenFacts(spark, data_dir) if path_exists(spark, f"{data_dir.rstrip('/')}/{REGISTRY}") else Facts(spark, data_dir)
+
+
 class WrittenFacts(Facts):
     """Facts read from a warehouse folder written by `plans.build.build_facts`.
 
     Reports take the same properties, but each fact is a scan of month
     partitions, so a month filter prunes partitions and no dedup shuffle runs
-    at query time. Derived views without a table of their own (latest
-    inspection per id, column-wise latest values) are computed from the written
-    inspections."""
+    at query time. Reports on landed rows need the landing folder as well."""
 
     def __init__(self, spark: SparkSession, warehouse_dir: str, landing_dir: str | None = None):
         self.spark = spark
         self.warehouse_dir = warehouse_dir
-        self.landing = Landing(spark, landing_dir) if landing_dir else None
-
-    def _table(self, name: str, text_partitions: tuple[str, ...] = ("MONTH",)) -> DataFrame:
-        import os
+        self.landing_dir = landing_dir
 
-        from meterwatch.sources.sinks import read_table
+    @cached_property
+    def landing(self) -> Landing:
+        if self.landing_dir is None:
+            raise ValueError("this report reads landed rows: name the landing folder")
+        return Landing(self.spark, self.landing_dir)
 
-        return read_table(self.spark, os.path.join(self.warehouse_dir, name), text_partitions)
+    def _table(self, name: str, text_partitions: tuple[str, ...] = ("MONTH",)) -> DataFrame:
+        return read_table(self.spark, f"{self.warehouse_dir.rstrip('/')}/{name}", text_partitions)
 
     @cached_property
     def readings(self) -> DataFrame:
@@ -128,6 +138,4 @@ class WrittenFacts(Facts):
 
     @cached_property
     def latest_values(self) -> DataFrame:
-        if self.landing is None:
-            raise ValueError("column-wise latest values need the landed inspection rows (landing_dir)")
-        return latest_inspection_values(self.landing.field_inspections)
+        return self._table("inspection_values")

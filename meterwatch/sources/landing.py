@@ -15,13 +15,17 @@ from meterwatch.sources import schemas
 TABLES = tuple(schemas.LANDED)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any storage Spark reads."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path))
+
+
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Path of a landed table below a landing folder, on any storage Spark reads:
     a folder of the table's name, or NAME.parquet (file or folder)."""
     plain = f"{data_dir.rstrip('/')}/{name}"
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(plain)
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-    return plain if found else plain + ".parquet"
+    return plain if path_exists(spark, plain) else plain + ".parquet"
 
 
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

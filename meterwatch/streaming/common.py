@@ -9,13 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a (Hadoop-compatible) path exists, without listing it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+from meterwatch.sources.landing import path_exists
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
