@@ -182,11 +182,12 @@ def parsed_location_rows(raw: DataFrame) -> DataFrame:
     return checked_pair(df, "RAW_X", "RAW_Y", "LAT", "LON")
 
 
-def build_location_master(raw: DataFrame) -> DataFrame:
+def build_location_master(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
     """One best coordinate pair per (snapshot MONTH, IDPEL).
 
     A valid pair beats an invalid one, then the more trusted file
-    (`source_priority`), then the first row by (SOURCE_FILE, ROW_NO).
+    (`source_priority`), then the first row by (SOURCE_FILE, ROW_NO). The
+    observation counts the customers and those with a valid pair.
     """
     df = parsed_location_rows(raw).select(
         _location_month(F.col("SOURCE_FILE")).alias("MONTH"),
@@ -206,6 +207,8 @@ def build_location_master(raw: DataFrame) -> DataFrame:
         ["MONTH", "IDPEL"],
         [F.col("VALID").desc(), F.col("PRIORITY").desc(), F.col("SOURCE_FILE").asc(), F.col("ROW_NO").asc()],
     )
+    if observation is not None:
+        best = best.observe(observation, F.count(F.lit(1)).alias("pairs"), F.count_if("VALID").alias("valid_pairs"))
     return best.select(*MASTER_COLUMNS)
 
 

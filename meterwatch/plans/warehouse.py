@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from meterwatch.plans import facts as F_
@@ -97,24 +98,34 @@ class WrittenFacts(Facts):
             raise ValueError("this report reads landed rows: name the landing folder")
         return Landing(self.spark, self.landing_dir)
 
-    def _table(self, name: str, text_partitions: tuple[str, ...] = ("MONTH",)) -> DataFrame:
-        return read_table(self.spark, f"{self.warehouse_dir.rstrip('/')}/{name}", text_partitions)
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self._path(name))
+
+    def has(self, name: str) -> bool:
+        """Whether the table was written and had rows."""
+        try:
+            return bool(self.table(name).columns)
+        except AnalysisException:
+            return False
+
+    def _path(self, name: str) -> str:
+        return f"{self.warehouse_dir.rstrip('/')}/{name}"
 
     @cached_property
     def readings(self) -> DataFrame:
-        return self._table("readings").select(*F_.READINGS_COLUMNS)
+        return self.table("readings").select(*F_.READINGS_COLUMNS)
 
     @cached_property
     def master(self) -> DataFrame:
-        return self._table("location_master").select(*F_.MASTER_COLUMNS)
+        return self.table("location_master").select(*F_.MASTER_COLUMNS)
 
     @cached_property
     def postpaid(self) -> DataFrame:
-        return self._table("billing_postpaid").select(*F_.POSTPAID_COLUMNS)
+        return self.table("billing_postpaid").select(*F_.POSTPAID_COLUMNS)
 
     @cached_property
     def prepaid(self) -> DataFrame:
-        return self._table("billing_prepaid").select(*F_.PREPAID_COLUMNS)
+        return self.table("billing_prepaid").select(*F_.PREPAID_COLUMNS)
 
     @cached_property
     def postpaid_core(self) -> DataFrame:
@@ -126,16 +137,16 @@ class WrittenFacts(Facts):
 
     @cached_property
     def inspections(self) -> DataFrame:
-        return self._table("inspections").select(*F_.INSPECTION_COLUMNS)
+        return self.table("inspections").select(*F_.INSPECTION_COLUMNS)
 
     @cached_property
     def suspect_detail(self) -> DataFrame:
-        return self._table("suspect_detail", ("MONTH_KEY",))
+        return self.table("suspect_detail")
 
     @cached_property
     def dlpd_customer(self) -> DataFrame:
-        return self._table("dlpd_customer", ("MONTH_KEY",))
+        return self.table("dlpd_customer")
 
     @cached_property
     def latest_values(self) -> DataFrame:
-        return self._table("inspection_values")
+        return self.table("inspection_values").drop("LOAD")

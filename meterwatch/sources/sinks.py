@@ -40,6 +40,14 @@ def publish_months(df: DataFrame, path: str, partition_col: str = "MONTH", compr
     return metrics
 
 
+def publish_whole(df: DataFrame, path: str) -> dict:
+    """Replace a table without months by `df` at job commit; a failed or empty run changes nothing.
+
+    All rows lie in one partition folder, LOAD=all, because Spark swaps partitions only
+    when their files are complete, but clears a plain table before it writes."""
+    return publish_months(df.withColumn("LOAD", F.lit("all")), path, "LOAD")
+
+
 def write_table(df: DataFrame, path: str, partition_col: str | None = None, compression: str = "zstd") -> dict:
     """Overwrite a whole (non-incremental) table, refusing an empty result.
 
@@ -149,7 +157,7 @@ def export_csv(
     frame.write.mode("overwrite").option("header", True).csv(path)
 
 
-def read_table(spark: SparkSession, path: str, text_partitions: Sequence[str] = ("MONTH",)) -> DataFrame:
+def read_table(spark: SparkSession, path: str, text_partitions: Sequence[str] = ("MONTH", "MONTH_KEY")) -> DataFrame:
     """Read a written table; partition keys such as MONTH stay text ('202603'),
     whatever type partition discovery would infer from the folder names."""
     df = spark.read.parquet(path)
