@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwatch.plans import dlpd, executive, findings, history, recurrence, statistics, suspect, suspect_page
+from meterwatch.plans import dlpd, executive, findings, history, recurrence, statistics, suspect, suspect_page, targets
 from meterwatch.plans import files as landed
 from meterwatch.plans import facts as fact_builders
 from meterwatch.plans.inspections import inspections_by_month as _inspections_by_month
@@ -169,10 +169,10 @@ def location_reading_stats(
 
 
 def suspect_detail_page(
-    spark: SparkSession, data_dir: str, month: str = REPORT_MONTH, page: int = 1, size: int = 100
+    spark: SparkSession, data_dir: str, month: str = REPORT_MONTH, page: int = 1, size: int = 100, after: dict | None = None
 ) -> DataFrame:
     f = open_facts(spark, data_dir)
-    return suspect.suspect_detail_page(f.readings, f.inspections, month, page, size)
+    return suspect.suspect_detail_page(f.readings, f.inspections, month, page, size, after)
 
 
 def suspect_detail_filtered(
@@ -218,6 +218,12 @@ def finding_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.finding_yield(f.readings, f.inspections)
 
 
+def inspection_targets(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    """A month's flagged locations that nobody inspected yet, by their chance of a finding."""
+    f = open_facts(spark, data_dir)
+    return targets.inspection_targets(f.readings, f.inspections, month)
+
+
 def customer_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """What all sources know about each customer, month by month."""
     f = open_facts(spark, data_dir)
@@ -327,10 +333,10 @@ def dlpd_unit_trend(spark: SparkSession, data_dir: str, month: str = REPORT_MONT
 
 
 def dlpd_customers(
-    spark: SparkSession, data_dir: str, month: str = REPORT_MONTH, page: int = 2, size: int = 50
+    spark: SparkSession, data_dir: str, month: str = REPORT_MONTH, page: int = 2, size: int = 50, after: dict | None = None
 ) -> DataFrame:
     f = open_facts(spark, data_dir)
-    return dlpd.dlpd_customers(f.postpaid_core, f.latest_values, dlpd.month_parameter(month), page, size)
+    return dlpd.dlpd_customers(f.postpaid_core, f.latest_values, dlpd.month_parameter(month), page, size, after)
 
 
 def dlpd_customers_filtered(

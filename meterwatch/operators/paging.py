@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,26 @@ def paginate(df: DataFrame, order: Sequence[Column], page: int, size: int, max_s
     return df.orderBy(*order).offset(offset).limit(n)
 
 
+def after_key(order: Sequence[tuple[str, bool]], last: Mapping[str, object]) -> Column:
+    """Rows that come after the row `last` in an order of (column, descending) pairs.
+
+    With it a page costs the same however deep it lies: each task keeps one page of rows,
+    where an offset makes it keep all pages before as well. NULLs come first in ascending
+    and last in descending columns, as in Spark's own order."""
+    after, equal = F.lit(False), F.lit(True)
+    for name, descending in order:
+        column, value = F.col(name), last[name]
+        if value is None:
+            beyond = F.lit(False) if descending else column.isNotNull()
+        elif descending:
+            beyond = (column < F.lit(value)) | column.isNull()
+        else:
+            beyond = column > F.lit(value)
+        after = after | (equal & F.coalesce(beyond, F.lit(False)))
+        equal = equal & column.eqNullSafe(F.lit(value))
+    return after
+
+
 def maps_link(lat: Column | str, lon: Column | str, address: Column | str, idpel: Column | str) -> Column:
     """A map URL from the coordinates, else from the url-encoded address and id."""
     la = F.col(lat) if isinstance(lat, str) else lat

@@ -17,6 +17,7 @@ from meterwatch.functions import in_box, number_or_null
 from meterwatch.plans.inspections import ORDER_FIELDS, with_billing_status
 from meterwatch.plans.recurrence import postpaid_repeat
 from meterwatch.operators.dedup import last_per_key
+from meterwatch.operators.paging import after_key
 from meterwatch.operators.scalar import attach
 from meterwatch.plans.suspect import best_master_pair, contains_text, equality_filters, with_position
 from meterwatch.vocab import INSPECTED, NOT_INSPECTED, OPERATING_AREA, STATUS_FINDING, STATUS_NORMAL, STATUS_NOT_INSPECTED
@@ -91,11 +92,17 @@ def dlpd_by_unit(postpaid: DataFrame, values: DataFrame, month: str | None) -> D
     )
 
 
+CUSTOMER_ORDER = (("UNITUP", False), ("NAMA", False), ("IDPEL", False))
+
+
 def dlpd_customers(
-    postpaid: DataFrame, values: DataFrame, month: str | None, page: int = 1, size: int = 50
+    postpaid: DataFrame, values: DataFrame, month: str | None, page: int = 1, size: int = 50,
+    after: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """One page of a month's customers ordered by UNITUP, NAMA, IDPEL with
     status, six-month REPEAT, latest inspection fields and TOTAL customers.
+    `after`, the last row of the page before, replaces the page number and makes
+    deep pages as cheap as the first.
 
     The page is cut before any join; repeat counts and inspection values are
     then computed for the page's ids only (a semi-join against at most
@@ -103,8 +110,9 @@ def dlpd_customers(
     page = max(int(page), 1)
     size = max(int(size), 1)
     rows = customers_of(postpaid, month).select("IDPEL", "NAMA", "UNITUP", "DLPD")
-    order = [F.col("UNITUP"), F.col("NAMA"), F.col("IDPEL")]
-    cut = rows.orderBy(*order).offset((page - 1) * size).limit(size)
+    order = [F.col(name) for name, _ in CUSTOMER_ORDER]
+    rest = rows.where(after_key(CUSTOMER_ORDER, after)).orderBy(*order) if after else rows.orderBy(*order).offset((page - 1) * size)
+    cut = rest.limit(size)
     ids = _page_ids(cut, size)
     repeat = postpaid_repeat(postpaid.join(ids, "IDPEL", "left_semi"), month)
     page_values = values.join(ids, "IDPEL", "left_semi")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from meterwatch.functions import in_box
 from meterwatch.functions.categories import category_member
+from meterwatch.operators.paging import after_key
 from meterwatch.operators.scalar import attach
 from meterwatch.vocab import CATEGORIES, INSPECTED, NOT_INSPECTED, OPERATING_AREA, category_column_name
 
@@ -319,19 +320,26 @@ def month_inspection(inspections: DataFrame, month: str) -> DataFrame:
     )
 
 
+READING_ORDER = (("READ_DATE", True), ("LOCATION_CODE", False), ("SOURCE_FILE", False), ("ROW_NO", False))
+
+
 def suspect_detail_page(
-    readings: DataFrame, inspections: DataFrame, month: str, page: int = 1, size: int = 100
+    readings: DataFrame, inspections: DataFrame, month: str, page: int = 1, size: int = 100,
+    after: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """One page of a month's readings, newest first, with the location's
     inspection status inside that month and TOTAL readings of the month.
 
     The page is cut first (top-k per task, no global sort), then only its rows
-    meet the month's inspections."""
-    page = max(int(page), 1)
+    meet the month's inspections. `after`, the last row of the page before,
+    replaces the page number and makes deep pages as cheap as the first; POS then
+    counts within the page."""
+    page = 1 if after else max(int(page), 1)
     size = max(int(size), 1)
     m = month_slice(readings, month)
     order = [F.col("READ_DATE").desc_nulls_last(), F.col("LOCATION_CODE"), F.col("SOURCE_FILE"), F.col("ROW_NO")]
-    cut = m.orderBy(*order).offset((page - 1) * size).limit(size)
+    rest = m.where(after_key(READING_ORDER, after)) if after else m
+    cut = rest.orderBy(*order).offset((page - 1) * size).limit(size)
     cut = cut.withColumn("POS", (F.row_number().over(Window.orderBy(*order)) + (page - 1) * size).cast("int"))
     # Only the page's locations (at most `size` ids) meet the
     # month's inspections, before their latest row is chosen.

@@ -19,6 +19,7 @@ from meterwatch.streaming.common import (
     run_batches,
     touched_values,
 )
+from meterwatch.streaming.compaction import compact, stored_rows
 
 DEDUP_COLUMNS = ("IDPEL", "SCOPE", "THBLREK", "DLPD_TGLBACA", "DLPD", "SOURCE_FILE", "ROW_NO")
 
@@ -70,9 +71,18 @@ def read_dedup_table(spark: SparkSession, out_path: str) -> DataFrame:
     return read_table(spark, out_path).select(*DEDUP_COLUMNS)
 
 
+def _settled(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, ["IDPEL", "MONTH"], FILE_ORDER)
+
+
 def read_postpaid_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The fact: of all batches' rows the first per (IDPEL, MONTH) by file order."""
-    return first_per_key(read_table(spark, table_path), ["IDPEL", "MONTH"], FILE_ORDER).select(*POSTPAID_COLUMNS)
+    return _settled(stored_rows(spark, table_path)).select(*POSTPAID_COLUMNS)
+
+
+def compact_postpaid_table(spark: SparkSession, table_path: str) -> bool:
+    """Fold the batches into one state with the rows that count; see `streaming.compaction`."""
+    return compact(spark, table_path, _settled)
 
 
 def merge_postpaid_batch(spark: SparkSession, batch: DataFrame, table_path: str, master: DataFrame, batch_id: int) -> None:

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from meterwatch.operators.dedup import first_per_key
 from meterwatch.plans.facts import MASTER_COLUMNS, build_location_master
 from meterwatch.sources.schemas import LOCATION_SOURCES
-from meterwatch.sources.sinks import read_table
 from meterwatch.streaming.common import landing_stream, publish_partitions, run_batches
+from meterwatch.streaming.compaction import compact, stored_rows
 
 
 def upsert_master_batch(spark: SparkSession, batch: DataFrame, master_path: str, batch_id: int) -> None:
@@ -32,8 +32,17 @@ def stream_upsert_master(
     )
 
 
+def _settled(rows: DataFrame) -> DataFrame:
+    order = [F.col("VALID").desc(), F.col("PRIORITY").desc(), F.col("BATCH_ID")]
+    return first_per_key(rows, ["MONTH", "IDPEL"], order)
+
+
 def read_master_table(spark: SparkSession, master_path: str) -> DataFrame:
     """The master: a later batch's row counts only when strictly better (valid beats
     invalid, then higher priority); on a tie the earlier one stays."""
-    order = [F.col("VALID").desc(), F.col("PRIORITY").desc(), F.col("BATCH_ID")]
-    return first_per_key(read_table(spark, master_path), ["MONTH", "IDPEL"], order).select(*MASTER_COLUMNS)
+    return _settled(stored_rows(spark, master_path)).select(*MASTER_COLUMNS)
+
+
+def compact_master_table(spark: SparkSession, master_path: str) -> bool:
+    """Fold the batches into one state with the best rows; see `streaming.compaction`."""
+    return compact(spark, master_path, _settled)
