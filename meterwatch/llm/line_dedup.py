@@ -3,14 +3,18 @@
 Every three consecutive lines are hashed, and so are runs of up to three sentences, since
 a paragraph is often one line. A window that occurs again later, in the same document or
 another, is a repetition; the text that such windows cover is removed, and overlapping
-windows merge into one passage. The first occurrence stays.
+windows merge into one passage. What a window's first occurrence covers always stays, so
+every passage is left in one place.
+
+Most windows occur once. A first pass only counts their hashes; the second passes on the
+places of those that may be repeated.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterwatch.llm.membership import filter_of, may_hold
+from meterwatch.llm.storage import stored
+
 WINDOW_LINES = 3
 #: UTF-8 bytes from which three sentences count, so that initials and short replies don't; and one or two.
 THREE_SENTENCES, FEWER_SENTENCES = 100, 250
@@ -65,28 +72,42 @@ def _passages(text: str) -> Iterator[tuple[int, int, bytes]]:
             yield starts[k], starts[k + WINDOW_LINES], b"\n".join(lines)
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document the 128-bit hash of every window, as two integers."""
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first 64 bits of every window's hash."""
     for batch in batches:
-        rows, places, ends, digests = [], [], [], []
-        for i, text in enumerate(batch.column(2)):
-            for place, end, passage in _passages(text.as_py() or ""):
-                rows.append(i)
-                places.append(place)
-                ends.append(end)
-                digests.append(xxhash.xxh3_128_digest(passage))
-        at = pa.array(rows, pa.int64())
-        halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(at), batch.column(1).take(at), pa.array(places, pa.int32()), pa.array(ends, pa.int32()),
-             pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy())],
-            names=["id", "print", "place", "end", "high", "low"],
-        )
+        digests = [xxhash.xxh3_128_digest(passage) for text in batch.column(0) for _, _, passage in _passages(text.as_py() or "")]
+        keys = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)[:, 0]
+        yield pa.RecordBatch.from_arrays([pa.array(keys.copy())], names=["high"])
+
+
+def _windows(repeated) -> Callable:
+    """Per document the places and 128-bit hashes, as two integers, of the windows that may be repeated."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, places, ends, digests = [], [], [], []
+            for i, text in enumerate(batch.column(2)):
+                for place, end, passage in _passages(text.as_py() or ""):
+                    rows.append(i)
+                    places.append(place)
+                    ends.append(end)
+                    digests.append(xxhash.xxh3_128_digest(passage))
+            halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+            kept = np.flatnonzero(may_hold(repeated.value, halves[:, 0].copy().view(np.uint64)))
+            at = pa.array(np.array(rows, np.int64)[kept])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(at), batch.column(1).take(at), *(pa.array(np.array(c, np.int32)[kept]) for c in (places, ends)),
+                 pa.array(halves[kept, 0]), pa.array(halves[kept, 1])],
+                names=["id", "print", "place", "end", "high", "low"],
+            )
+
+    return run
 
 
 def _cut(text: str, windows: list[dict[str, int]]) -> tuple[str, int]:
-    """The text without the sentences that the windows cover, and how many lines lost any."""
-    covered = {k for window in windows for k in range(window["place"], window["end"])}
+    """The text without the sentences that only later windows cover, and how many lines lost any."""
+    covered, kept = ({k for w in windows if w["later"] == later for k in range(w["place"], w["end"])} for later in (True, False))
+    covered -= kept
     sentences, starts = _sentences(text)
     lines, changed = [], 0
     for begin, end in zip(starts, starts[1:]):
@@ -123,14 +144,18 @@ def remove_repeated_lines(df: DataFrame, id_column: str = "doc_id", text_column:
         "print", F.xxhash64("text")
     )
     kind = docs.schema["id"].dataType.simpleString()
-    windows = docs.select("id", "print", "text").mapInArrow(_windows, f"id {kind}, print long, place int, end int, high long, low long")
-    first = windows.groupBy("high", "low").agg(
-        F.min(F.struct("id", "print", "place", "end")).alias("first"), F.count(F.lit(1)).alias("n")
-    ).where("n > 1")
+    counts = docs.select("text").mapInArrow(_keys, "high long").groupBy("high").count().where("count > 1")
+    repeated = df.sparkSession.sparkContext.broadcast(filter_of(counts, "high"))
+    windows = stored(
+        docs.select("id", "print", "text").mapInArrow(_windows(repeated), f"id {kind}, print long, place int, end int, high long, low long"),
+        "repeated-windows",
+    )
+    place = F.struct("id", "print", "place", "end")
+    first = windows.groupBy("high", "low").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = (
-        windows.join(first, ["high", "low"])
-        .where(~F.struct("id", "print", "place", "end").eqNullSafe(F.col("first")))
-        .groupBy("id", "print").agg(F.collect_set(F.struct("place", "end")).alias("windows"))
+        windows.join(first, ["high", "low"]).withColumn("later", ~place.eqNullSafe(F.col("first")))
+        .groupBy("id", "print").agg(F.collect_set(F.struct("place", "end", "later")).alias("windows"))
+        .where(F.exists("windows", lambda w: w["later"]))
         .withColumnsRenamed({"id": "cut_id", "print": "cut_print"})
     )
     same = docs["id"].eqNullSafe(later["cut_id"]) & (docs["print"] == later["cut_print"])
