@@ -3,7 +3,8 @@
 Pigeonhole edit matching: an item that may have k edits is cut into k + 1 pieces, one of
 which must survive unchanged. An Aho-Corasick automaton finds all pieces in one pass over
 a document; around each hit, Myers' bit-parallel algorithm measures the edit distance of
-the whole item.
+the whole item. The blanks around an item belong to it, so it isn't found inside words. An
+item of few words stands in many innocent texts; it counts only where it is the whole text.
 
 The documents are not shuffled. Benchmark items travel to the tasks in blocks of bounded
 size; a larger benchmark means more passes over the documents, never a larger block.
@@ -19,9 +20,12 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 #: Edits allowed per character of an item.
 EDIT_RATE = 0.08
+#: Items with fewer words match only texts that consist of nothing else.
+FEW_WORDS = 5
 #: Characters of benchmark text that one pass looks for.
 BLOCK_CHARS = 4_000_000
 
@@ -65,12 +69,17 @@ class Matcher:
 
     def __init__(self, items: list[tuple[int, str]], edit_rate: float):
         self.items = []
+        self.short: dict[str, list[int]] = {}
         pieces: dict[str, list[tuple[int, int]]] = {}
         for item, raw in items:
             text = normalised(raw)
             if not text:
                 continue
+            if text.count(" ") + 1 < FEW_WORDS:
+                self.short.setdefault(text, []).append(item)
+                continue
             edits = int(len(text) * edit_rate)
+            text = f" {text} "
             cuts = [len(text) * i // (edits + 1) for i in range(edits + 2)]
             for start, end in zip(cuts, cuts[1:], strict=False):
                 pieces.setdefault(text[start:end], []).append((len(self.items), start))
@@ -83,8 +92,10 @@ class Matcher:
 
     def find(self, text: str) -> Iterator[tuple[int, int, int, int]]:
         """(item id, start, end, distance) of each occurrence within the items' edit budgets."""
+        yield from ((item, 0, len(text), 0) for item in self.short.get(text, ()))
         if not self.items:
             return
+        text = f" {text} "
         tried: set[tuple[int, int]] = set()
         told: set[tuple[int, int]] = set()
         for last, (length, places) in self.automaton.iter(text):
@@ -107,7 +118,7 @@ class Matcher:
                 tried.add((number, step))
                 if distance <= edits and (number, end) not in told:
                     told.add((number, end))
-                    yield item, begin, end, distance
+                    yield item, begin, end - 2, distance  # without the blanks
 
 
 def _blocks(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[list[tuple[int, str]]]:
@@ -128,7 +139,8 @@ def find_leaks(
 
     `start_char` and `end_char` count characters of the normalised text (see `normalised`);
     the start is exact where the distance is 0. Documents without a match give no row.
-    Null and empty texts match nothing, nor do items without letters or digits. Repeated
+    Null and empty texts match nothing, nor do items without letters or digits. Items of fewer
+    than FEW_WORDS words match texts that consist of them alone. Repeated
     documents give repeated rows, documents without an id rows without one.
     """
     docs = df.select(F.col(f"`{id_column}`").alias("doc"), F.col(f"`{text_column}`").alias("text"))
@@ -153,7 +165,7 @@ def find_leaks(
 
         return run
 
-    item_type = pa.int64() if kind[item_column] == "bigint" else pa.int32() if kind[item_column] == "int" else pa.string()
+    item_type = to_arrow_type(benchmark.schema[item_column].dataType)
     context = df.sparkSession.sparkContext
     found = [docs.mapInArrow(search(context.broadcast(b)), schema) for b in _blocks(benchmark, item_column, item_text_column)]
     return reduce(DataFrame.union, found)
