@@ -25,6 +25,8 @@ TOKEN_LIMIT = 2048
 QUALITY_POLICY = "prose-1"
 #: Exponents that flatten the present token shares of each dimension.
 MIXTURE = {"source": 0.8, "lang": 0.8, "topic": 0.9}
+#: Share of the corpus' tokens that the drawn sample has.
+SAMPLE = 0.5
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +66,11 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often a mixture with flatter shares of sources, languages and topics takes each document."""
-    return mix(read_table(spark, data_dir, "documents"), MIXTURE, repeat=True).select(
-        "doc_id", "source", "lang", "topic", "tokens", "probability", "repeats", "sampled"
+    """All documents with their calibrated rates, and which of them a sample of half the corpus' tokens takes.
+
+    The sample has flatter shares of sources, languages and topics than the corpus."""
+    return mix(read_table(spark, data_dir, "documents"), MIXTURE, sample=SAMPLE).select(
+        "doc_id", "source", "lang", "topic", "tokens", "rate", "probability", "repeats", "sampled"
     )
 
 

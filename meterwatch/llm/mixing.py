@@ -97,14 +97,19 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | float]) -
 
 def mix(
     df: DataFrame, targets: Mapping[str, Mapping[str, float] | float], id_column: str = "doc_id",
-    text_column: str = "text", seed: int = 29, repeat: bool = False,
+    text_column: str = "text", seed: int = 29, repeat: bool = False, sample: float | None = None,
 ) -> DataFrame:
-    """`df` with topic, tokens, `probability`, `repeats` (how often a document is taken) and `sampled`.
+    """`df` with topic, tokens, `rate`, `probability`, `repeats` (how often a document is taken) and `sampled`.
 
     The dimensions are columns of `df`, or "topic", which is told from the text. Tokens are
     counted as words. Expected shares of the sampled tokens equal the targets.
 
-    Without `repeat` no document is taken twice: the cell that needs the most relative to
+    `sample` draws a sample with that share of the corpus' tokens. `rate` is how often each
+    document is expected in it: its cell's target over what the cell has. Below 1 it is the
+    probability of being taken; above 1 the document is taken once for every whole number,
+    and once more with the rest as probability. So all targets hold in expectation.
+
+    Without `sample` and `repeat` no document is taken twice: the cell that needs the most relative to
     what it has is kept whole and the others in proportion, so one scarce cell can make the
     sample small. With `repeat` no document of a cell with a target is lost: the large cells
     that need the least are taken once and scarcer ones more often, as `repeats` says; count
@@ -116,7 +121,7 @@ def mix(
     without words have no weight but share their cell's probability; a cell without any
     words has probability 0. Columns that have the names of the added ones are replaced.
     """
-    added = ("topic", "tokens", "probability", "repeats", "sampled")
+    added = ("topic", "tokens", "rate", "probability", "repeats", "sampled")
     kept = [F.col(f"`{c}`") for c in df.columns if c not in added]
     names = list(targets)
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
@@ -133,7 +138,9 @@ def mix(
     cells = stored(rows.groupBy(*names).agg(F.sum("tokens").alias("tokens")), "cells")
     cells = rake(cells, targets)
     scale = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0)
-    if repeat:
+    if sample is not None:
+        rate = scale * float(sample * (cells.agg(F.sum("tokens")).first()[0] or 0))
+    elif repeat:
         # Rounded up, so that the percentile keeps few distinct values however many cells there are.
         least = F.percentile(F.ceil(F.log(F.when(scale > 0, scale)) * 1000) / 1000, F.lit(ASIDE), F.col("tokens"))
         unit = math.exp(cells.agg(least).first()[0] or 0.0)
@@ -145,6 +152,6 @@ def mix(
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11) / F.lit(float(1 << 53))
     repeats = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
     return rows.join(rates, same, "left").select(
-        "row.*", *(["topic"] if "topic" in names else []), "tokens", F.least("rate", F.lit(1.0)).alias("probability"),
+        "row.*", *(["topic"] if "topic" in names else []), "tokens", "rate", F.least("rate", F.lit(1.0)).alias("probability"),
         repeats.alias("repeats"), (repeats > 0).alias("sampled"),
     )

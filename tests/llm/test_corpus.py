@@ -116,6 +116,31 @@ def test_mixture_meets_its_targets(spark):
     assert mix(rows.limit(0), {"source": 0.5}).count() == 0
 
 
+def test_a_drawn_sample_has_the_asked_size_and_shares(spark):
+    rows = spark.range(20_000).select(
+        F.col("id").alias("doc_id"), F.concat_ws(" ", F.array_repeat(F.lit("w"), (F.col("id") % 5 + 1).cast("int"))).alias("text"),
+        F.when(F.col("id") % 10 == 0, "b").otherwise("a").alias("source"), F.lit(1).alias("rate"),
+    )
+    drawn = mix(rows, {"source": {"a": 0.5, "b": 0.5}}, sample=0.5).collect()
+    total = sum(r["tokens"] for r in drawn)
+    held = {s: sum(r["tokens"] for r in drawn if r["source"] == s) for s in "ab"}
+    assert all(abs(r["rate"] - 0.25 * total / held[r["source"]]) < 1e-6 and r["probability"] == min(r["rate"], 1) for r in drawn)
+    taken = {s: sum(r["tokens"] * r["repeats"] for r in drawn if r["source"] == s) for s in "ab"}
+    assert all(abs(t / total - 0.25) < 0.01 for t in taken.values())
+    assert all(r["repeats"] in (int(r["rate"]), int(r["rate"]) + 1) and r["sampled"] == (r["repeats"] > 0) for r in drawn)
+
+
+def test_corpus_stages_keep_columns_and_balance_reading(spark, docs):
+    clashing = docs.withColumnsRenamed({"shard": "repeats", "row": "topic", "words": "tokens"}).where("doc_id < 12")
+    mixed = corpus_pipeline.keep_mixture(spark, clashing, "")
+    assert set(mixed.columns) == set(clashing.columns) and {r["topic"] for r in mixed.collect()} == {"y"}
+    one_each = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert one_each.columns == docs.columns and one_each.where("doc_id in (12, 18, 19)").count() == 0
+    often = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.when(F.col("id") % 4 == 0, 5).otherwise(1).alias("repeats"))
+    read = corpus_pipeline.assign_shards(spark, often, "").groupBy("shard").agg(F.sum("repeats").alias("n")).collect()
+    assert len(read) == 40 and max(r["n"] for r in read) - min(r["n"] for r in read) <= 10
+
+
 def test_a_rare_cell_costs_no_other_document(spark):
     rows = spark.range(5_000).select(
         F.col("id").alias("doc_id"), F.lit("some words here").alias("text"),
