@@ -20,6 +20,8 @@ from meterwatch.llm.sharding import interleave
 from meterwatch.llm.storage import read_table, stored
 
 QUALITY_POLICY = "corpus-1"
+#: Working column of the last stage: source and number of repeats.
+READ_GROUP = "_read_group"
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,13 +42,17 @@ def keep_unseen(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def keep_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents with words, and in `repeats` how often each is to be read to meet the target
-    shares of sources, languages and topics."""
-    return mix(docs, MIXTURE, repeat=True).where("sampled").select(*docs.columns, "repeats")
+    shares of sources, languages and topics. A column of that name is replaced, others stay."""
+    whole = docs.select(F.struct("*").alias("document"), "doc_id", "text", "source", "lang")
+    mixed = mix(whole, MIXTURE, repeat=True).where("sampled")
+    return mixed.select(*[F.col("document").getField(c).alias(c) for c in docs.columns if c != "repeats"], "repeats")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All remaining documents with their shard and place in it."""
-    return interleave(docs, SHARDS)
+    """All remaining documents with their shard and place in it. Documents to be read equally often
+    are spread evenly, so that shards are about equally long to read."""
+    group = F.to_json(F.struct("source", "repeats"))
+    return interleave(docs.withColumn(READ_GROUP, group), SHARDS, stratum=READ_GROUP).drop(READ_GROUP)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
