@@ -4,11 +4,11 @@ Texts are reduced to lower-case words with one blank between them. A prefix poly
 over those bytes gives the fingerprint of any run of words from two of its values, so
 numpy hashes all runs of one length in a few array operations.
 
-Only runs that may be frequent travel. A first pass counts words, a second pairs of
-frequent words, and a third all runs made of frequent pairs, each with a pointer to one
-occurrence. Fixed-size bit filters carry what was frequent from one pass to the next;
-they let some rare runs through but stop no frequent one. The text of a phrase is read
-at its pointer, and only for frequent phrases.
+Only runs that may be frequent travel. One pass for each length counts the runs whose
+shorter parts are frequent; a last pass adds a pointer to one occurrence of the frequent
+ones. A fixed-size bit filter carries what was frequent from pass to pass; it lets some
+rare runs through but stops no frequent one. The text of a phrase is read at its pointer,
+and only for frequent phrases.
 """
 
 from __future__ import annotations
@@ -21,15 +21,16 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterwatch.llm.membership import filter_of, may_hold
 from meterwatch.llm.storage import stored
 
 LONGEST = 4
 #: Language of documents that name none.
 NO_LANGUAGE = "und"
-#: Text bytes hashed at once, and runs held before their counts are passed on.
-BLOCK_BYTES, BLOCK_RUNS = 2_000_000, 4_000_000
-#: Size of the filter of frequent runs (8 MB), whatever the corpus.
-FILTER_BITS = 26
+#: Text bytes hashed at once, and runs held before they are summed up and passed on.
+BLOCK_BYTES, BLOCK_RUNS, BLOCK_PLACES = 1_000_000, 4_000_000, 500_000
+#: Bits that tell which documents hold a wanted place; a table of 16,384 rows.
+DOC_BITS = 20
 
 _BLANKS, _BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 _LOWER = bytes(range(65, 91)), bytes(range(97, 123))
@@ -113,27 +114,6 @@ def _scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def _may_hold(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Whether each value may be among those the filter was made of; never False for one that is."""
-    found = np.ones(len(values), bool)
-    for shift in (0, FILTER_BITS):
-        at = (values >> np.uint64(shift)) & np.uint64(2**FILTER_BITS - 1)
-        found &= (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
-    return found
-
-
-def _filter_of(frequent: DataFrame) -> np.ndarray:
-    """The fixed-size bit filter of all `run` values, put together by Spark."""
-    at = F.explode(F.array(*[F.shiftrightunsigned("run", s).bitwiseAND(F.lit(2**FILTER_BITS - 1)) for s in (0, FILTER_BITS)]))
-    words = (
-        frequent.select(at.alias("at")).select(F.shiftright("at", 6).alias("word"), F.expr("shiftleft(1L, cast(at & 63 as int))").alias("bit"))
-        .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    )
-    out = np.zeros(2 ** (FILTER_BITS - 6), np.uint64)
-    out[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    return out
-
-
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
     """Document keys, language seeds and texts, in blocks of bounded size unless one text is longer."""
     for batch in batches:
@@ -156,7 +136,7 @@ def _runs(words: Words, prints: Fingerprints, seeds: np.ndarray, n: int) -> tupl
 
 
 def _counts(n: int, known=None) -> Callable:
-    """How often each run of one word, or of two words that may both be frequent, occurs."""
+    """How often each run of `n` words occurs whose two runs of n - 1 words may be frequent."""
 
     def summed(found: list[np.ndarray]) -> pa.RecordBatch:
         runs, times = np.unique(np.concatenate(found), return_counts=True)
@@ -169,8 +149,8 @@ def _counts(n: int, known=None) -> Callable:
             prints = Fingerprints(words.data)
             values, inside = _runs(words, prints, seeds, n)
             if known is not None:
-                frequent = _may_hold(known.value, _runs(words, prints, seeds, 1)[0])
-                inside &= frequent[:-1] & frequent[1:]
+                frequent = may_hold(known.value, _runs(words, prints, seeds, n - 1)[0])
+                inside &= frequent[: len(inside)] & frequent[1 : len(inside) + 1]
             found.append(values[inside])
             held += len(found[-1])
             if held >= BLOCK_RUNS:
@@ -185,20 +165,22 @@ def _counts(n: int, known=None) -> Callable:
 _PLACES = ["run", "sum", "doc", "at", "size", "times"]
 
 
-def _places(one, two) -> Callable:
-    """All runs of up to LONGEST words made of frequent words and pairs: fingerprints, one place and count.
+def _places(known) -> Callable:
+    """All runs of up to LONGEST words that may be frequent: fingerprints, one place and count.
 
     The run of no words stands for the language itself; it occurs as often as there are words.
     """
 
-    def summed(found: list[list[np.ndarray]]) -> pa.RecordBatch:
+    def summed(found: list[list[np.ndarray]]) -> list[np.ndarray]:
         run, check, doc, at, size, times = (np.concatenate(c) for c in zip(*found, strict=True))
-        order = np.lexsort((check, run))
+        order = np.argsort(run)
         run, check = run[order], check[order]
         first = np.flatnonzero(np.concatenate([[True], (run[1:] != run[:-1]) | (check[1:] != check[:-1])]))
-        times = np.add.reduceat(times[order], first)
-        columns = [run[first].view(np.int64), check[first].astype(np.int32), *(c[order][first] for c in (doc, at, size)), times]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=_PLACES)
+        return [run[first], check[first], *(c[order][first] for c in (doc, at, size)), np.add.reduceat(times[order], first)]
+
+    def rows(found: list[np.ndarray]) -> pa.RecordBatch:
+        run, check, *rest = found
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (run.view(np.int64), check.astype(np.int32), *rest)], names=_PLACES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
@@ -210,26 +192,21 @@ def _places(one, two) -> Callable:
             per_text = np.bincount(words.text, minlength=len(texts))
             none = np.zeros(len(texts), np.int64)
             found.append([_scramble(seeds), none.view(np.uint64), docs, none.astype(np.int32), none.astype(np.int32), per_text])
-            pairs = np.zeros(0, bool)
             for n in range(1, LONGEST + 1):
                 values, inside = _runs(words, prints, seeds, n)
-                if n < 3:
-                    inside &= _may_hold((one, two)[n - 1].value, values)
-                    pairs = inside
-                for k in range(n - 1 if n > 2 else 0):
-                    inside &= pairs[k : k + len(inside)]
-                i = np.flatnonzero(inside)
+                i = np.flatnonzero(inside & may_hold(known.value, values))
                 start, end, text = words.start[i], words.end[i + n - 1], words.text[i]
                 found.append([
                     values[i], prints.checks(start, end), docs[text], (start - words.offset[text]).astype(np.int32),
                     (end - start).astype(np.int32), np.ones(len(i), np.int64),
                 ])
                 held += len(i)
-            if held >= BLOCK_RUNS:
-                yield summed(found)
-                found, held = [], 0
+            if held >= BLOCK_PLACES:
+                found, held = [summed(found)], 0
+                if len(found[0][0]) >= BLOCK_PLACES:
+                    yield rows(found.pop())
         if found:
-            yield summed(found)
+            yield rows(summed(found))
 
     return run
 
@@ -269,20 +246,25 @@ def frequent_phrases(df: DataFrame, least: int, text_column: str = "text", lang_
     text, lang = F.coalesce(F.col(f"`{text_column}`"), F.lit("")), F.coalesce(F.col(f"`{lang_column}`"), F.lit(NO_LANGUAGE))
     docs = df.select(F.xxhash64(f"`{id_column}`", text).alias("doc"), lang.alias("lang"), text.alias("text"))
 
-    def filter_of(n: int, known=None):
-        counts = docs.mapInArrow(_counts(n, known), "run long, times long").groupBy("run").agg(F.sum("times").alias("times"))
-        return spark.sparkContext.broadcast(_filter_of(counts.where(F.col("times") >= least)))
-
-    one = filter_of(1)
-    two = filter_of(2, one)
-    places = docs.mapInArrow(_places(one, two), "run long, sum int, doc long, at int, size int, times long")
+    known, shared = None, None
+    for n in range(1, LONGEST + 1):
+        counts = docs.mapInArrow(_counts(n, shared), "run long, times long").groupBy("run").agg(F.sum("times").alias("times"))
+        frequent = filter_of(counts.where(F.col("times") >= least), "run")
+        known = frequent if known is None else known | frequent
+        shared = spark.sparkContext.broadcast(known)
+    places = docs.mapInArrow(_places(shared), "run long, sum int, doc long, at int, size int, times long")
     frequent = stored(
         places.groupBy("run", "sum").agg(F.sum("times").alias("times"), F.min(F.struct("doc", "at", "size")).alias("place"))
         .where(F.col("times") >= least).select("run", "sum", "times", "place.*"),
         "frequent-runs",
     )
     wanted = frequent.groupBy("doc").agg(F.collect_list(F.struct("run", "sum", "at", "size")).alias("places"))
-    read = docs.join(wanted, "doc").select("lang", "text", "places").mapInArrow(_read, "run long, sum int, lang string, phrase string")
+    # Most documents hold no wanted place; they drop out before any text moves.
+    bit = F.pmod("doc", F.lit(1 << DOC_BITS))
+    flag = F.expr(f"shiftleft(1L, cast(pmod(doc, {1 << DOC_BITS}) & 63 as int))")
+    held = frequent.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(flag).alias("bits"))
+    near = docs.withColumn("word", F.shiftright(bit, 6)).join(F.broadcast(held), "word").where(F.col("bits").bitwiseAND(flag) != 0)
+    read = near.join(wanted, "doc").select("lang", "text", "places").mapInArrow(_read, "run long, sum int, lang string, phrase string")
     return read.distinct().join(frequent, ["run", "sum"]).select(
         "lang", "phrase", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))).alias("words"), "times"
     )
