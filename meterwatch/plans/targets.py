@@ -7,11 +7,13 @@ reported in earlier months only, so nothing that became known later can enter.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from dataclasses import dataclass
+from functools import reduce
+from operator import add
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwatch.functions.status import is_finding
@@ -57,19 +59,31 @@ def examples(history: DataFrame, first: str = "000000", last: str = "999999") ->
     return history.where(inspected).select("LOCATION_CODE", "MONTH", "BEFORE.*", (F.col("FINDINGS") > 0).cast("double").alias("FOUND"))
 
 
-def learn(past: DataFrame) -> PipelineModel | None:
+@dataclass
+class FindingModel:
+    """Weights of a logistic regression. Scoring is a plain expression, so it needs no trained object in the tasks."""
+
+    intercept: float
+    weights: dict[str, float]
+
+    def chance(self) -> Column:
+        score = reduce(add, [F.col(name) * F.lit(w) for name, w in self.weights.items()], F.lit(self.intercept))
+        return 1.0 / (1.0 + F.exp(-score))
+
+
+def learn(past: DataFrame) -> FindingModel | None:
     """A model of the chance of a finding; None without past inspections."""
     if past.isEmpty():
         return None
-    vector = VectorAssembler(inputCols=list(FEATURES), outputCol="_vector")
-    return Pipeline(stages=[vector, LogisticRegression(featuresCol="_vector", labelCol="FOUND", regParam=0.01, probabilityCol="_chance")]).fit(past)
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="_vector").transform(past)
+    fitted = LogisticRegression(featuresCol="_vector", labelCol="FOUND", regParam=0.01).fit(rows)
+    weights = dict(zip(FEATURES, map(float, fitted.coefficients.toArray()), strict=True))
+    return FindingModel(float(fitted.intercept), weights)
 
 
-def with_chance(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
+def with_chance(rows: DataFrame, model: FindingModel | None) -> DataFrame:
     """Adds CHANCE, the model's chance of a finding; NULL without a model."""
-    if model is None:
-        return rows.withColumn("CHANCE", F.lit(None).cast("double"))
-    return model.transform(rows).withColumn("CHANCE", vector_to_array("_chance")[1]).select(*rows.columns, "CHANCE")
+    return rows.withColumn("CHANCE", model.chance() if model else F.lit(None).cast("double"))
 
 
 def inspection_targets(readings: DataFrame, inspections: DataFrame, month: str) -> DataFrame:
@@ -85,7 +99,7 @@ def inspection_targets(readings: DataFrame, inspections: DataFrame, month: str)
     return scored.select("LOCATION_CODE", "UNITUP", F.row_number().over(by_chance).alias("RANK"), "CHANCE", "N_READINGS")
 
 
-def hit_rates(later: DataFrame, model: PipelineModel | None, share: float = 0.1) -> DataFrame:
+def hit_rates(later: DataFrame, model: FindingModel | None, share: float = 0.1) -> DataFrame:
     """How the ranking would have done on later inspections: INSPECTED, BASE_RATE of findings among all, and
     TOP_RATE among the `share` with the highest chance."""
     scored = with_chance(later, model)
