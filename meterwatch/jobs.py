@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwatch.plans import dlpd, executive, findings, history, recurrence, statistics, suspect, suspect_page, targets
+from meterwatch.plans import dlpd, executive, findings, geography, history, recurrence, statistics, suspect, suspect_page, targets
 from meterwatch.plans import files as landed
 from meterwatch.plans import facts as fact_builders
 from meterwatch.plans.inspections import inspections_by_month as _inspections_by_month
@@ -203,6 +203,18 @@ def suspect_map(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -
     return suspect.suspect_map(f.readings, f.latest_inspection, f.master, month)
 
 
+def suspect_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suspect and inspected locations per month and map tile, for every zoom."""
+    f = open_facts(spark, data_dir)
+    return geography.suspect_map_tiles(f.readings, f.latest_inspection, f.master)
+
+
+def nearest_finding(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    """A month's suspect locations without inspection, with the nearest known violation."""
+    f = open_facts(spark, data_dir)
+    return geography.nearest_finding(f.readings, f.inspections, f.latest_inspection, f.master, month)
+
+
 def match_coverage_suspect(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
     return suspect.match_coverage_suspect(suspect_map(spark, data_dir, month))
 
@@ -218,6 +230,12 @@ def finding_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.finding_yield(f.readings, f.inspections)
 
 
+def followup_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which follow-up measures keep meters from being flagged again."""
+    f = open_facts(spark, data_dir)
+    return findings.followup_effect(f.readings, f.inspections)
+
+
 def inspection_targets(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
     """A month's flagged locations that nobody inspected yet, by their chance of a finding."""
     f = open_facts(spark, data_dir)
@@ -230,6 +248,12 @@ def customer_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.customer_months(f.postpaid_core, f.prepaid_core, f.readings, f.inspections)
 
 
+def anomaly_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long anomalies last, and how long they go on after an inspection."""
+    f = open_facts(spark, data_dir)
+    return history.anomaly_spells(f.readings, f.inspections)
+
+
 # --------------------------------------------------------------------------- recurrence
 
 
@@ -556,6 +580,11 @@ def dataset_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and distinct values of every fact column per month."""
+    return catalog.column_profile(_physical(open_facts(spark, data_dir)))
+
+
 def normalize_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     land = open_facts(spark, data_dir).landing
     cols = [

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from meterwatch.functions import normalize_month
 from meterwatch.functions.ids import is_blank_id
 from meterwatch.functions.months import has_period_name
-from meterwatch.plans import executive, history, suspect
+from meterwatch.plans import executive, geography, history, suspect
 from meterwatch.plans import facts as builders
 from meterwatch.plans.inspections import latest_inspection_values
 from meterwatch.plans.warehouse import REGISTRY, WrittenFacts
@@ -76,6 +76,7 @@ def derived_tables(land: Landing, stored: WrittenFacts) -> dict[str, tuple[str |
         "suspect_main": ("MONTH_KEY", lambda: suspect.suspect_main(stored.suspect_detail)),
         "suspect_summary": ("MONTH_KEY", lambda: suspect.suspect_summary(stored.suspect_detail)),
         "suspect_cube": ("MONTH", lambda: suspect.suspect_cube(stored.readings)),
+        "suspect_map_tiles": ("MONTH", lambda: geography.suspect_map_tiles(stored.readings, stored.latest_inspection, stored.master)),
         "dlpd_customer": ("MONTH_KEY", lambda: builders.build_dlpd_customer(land.billing_postpaid, land.billing_prepaid)),
         "kpi_snapshot": ("MONTH_KEY", lambda: executive.kpi_snapshot(stored.dlpd_customer, stored.suspect_detail, stored.inspections)),
         "customer_months": ("MONTH", lambda: history.customer_months(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwatch.functions.status import is_finding
+from meterwatch.operators.scalar import attach
 
 
 def customer_months(postpaid: DataFrame, prepaid: DataFrame, readings: DataFrame, inspections: DataFrame) -> DataFrame:
@@ -39,3 +40,34 @@ def customer_months(postpaid: DataFrame, prepaid: DataFrame, readings: DataFrame
     )
     so_far = Window.partitionBy("IDPEL").orderBy("MONTH").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return months.withColumn("LAST_INSPECTION", F.max("LATEST").over(so_far)).drop("LATEST")
+
+
+def anomaly_spells(readings: DataFrame, inspections: DataFrame) -> DataFrame:
+    """One row per location and unbroken run of months in which it was flagged.
+
+    GAP_MONTHS are the quiet months since the run before, FIRST_INSPECTION is the first one
+    inside the run, MONTHS_AFTER how many months the run went on after it. ONGOING runs reach
+    the last month that has readings.
+
+    Readings are reduced to a row per location and month before anything else, so the
+    windows hold no more rows than the calendar has months.
+    """
+    number = lambda month: F.substring(month, 1, 4).cast("long") * 12 + F.substring(month, 5, 2).cast("long")
+    location = Window.partitionBy("LOCATION_CODE")
+    visits = (
+        inspections.where((F.col("IDPEL") != "") & F.col("MONTH").isNotNull())
+        .groupBy(F.col("IDPEL").alias("LOCATION_CODE"), "MONTH").agg(F.min("WAKTU_PERIKSA").alias("VISIT"))
+    )
+    months = readings.groupBy("LOCATION_CODE", "MONTH").agg(F.count(F.lit(1)).alias("N")).join(visits, ["LOCATION_CODE", "MONTH"], "left")
+    # Inside a run, month number and rank grow together.
+    run = number("MONTH") - F.row_number().over(location.orderBy("MONTH"))
+    runs = months.withColumn("RUN", run).groupBy("LOCATION_CODE", "RUN").agg(
+        F.min("MONTH").alias("FIRST_MONTH"), F.max("MONTH").alias("LAST_MONTH"), F.count(F.lit(1)).alias("N_MONTHS"),
+        F.sum("N").alias("N_READINGS"), F.min(F.when(F.col("VISIT").isNotNull(), F.struct("VISIT", "MONTH"))).alias("SEEN"),
+    )
+    before = F.lag(number("LAST_MONTH")).over(location.orderBy("FIRST_MONTH"))
+    return attach(runs, readings.agg(F.max("MONTH").alias("NEWEST"))).select(
+        "LOCATION_CODE", "FIRST_MONTH", "LAST_MONTH", "N_MONTHS", "N_READINGS",
+        (number("FIRST_MONTH") - before - 1).alias("GAP_MONTHS"), F.col("SEEN.VISIT").alias("FIRST_INSPECTION"),
+        (number("LAST_MONTH") - number("SEEN.MONTH")).alias("MONTHS_AFTER"), (F.col("LAST_MONTH") == F.col("NEWEST")).alias("ONGOING"),
+    )

@@ -13,7 +13,7 @@ from tests.conftest import data_dir
 
 
 TABLES = ("location_master", "readings", "billing_postpaid", "billing_prepaid", "inspections", "inspection_values",
-          "suspect_detail", "suspect_main", "suspect_summary", "suspect_cube", "dlpd_customer", "kpi_snapshot",
+          "suspect_detail", "suspect_main", "suspect_summary", "suspect_cube", "suspect_map_tiles", "dlpd_customer", "kpi_snapshot",
           "customer_months", "registry", "load_report")
 
 
