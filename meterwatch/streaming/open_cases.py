@@ -23,23 +23,40 @@ CASE_COLUMNS = ("LOCATION_CODE", "LAST_INSPECTION", "OPEN_SINCE", "LAST_READING"
 
 
 def _log(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Add a batch's rows to a log and return all that it holds."""
-    publish_partitions(rows.withColumn("BATCH_ID", F.lit(batch_id)), path, ["BATCH_ID"])
+    """Add a batch's rows to a log and return all that it holds, with BATCH_ID."""
+    rows = rows.withColumn("BATCH_ID", F.lit(batch_id))
+    publish_partitions(rows, path, ["BATCH_ID"])
     stored = read_if_exists(rows.sparkSession, path)
-    return rows if stored is None else stored.drop("BATCH_ID")
+    return rows if stored is None else stored
+
+
+def with_last_inspection(readings: DataFrame, locations: DataFrame, inspections: DataFrame) -> DataFrame:
+    """The readings of `locations` with the LAST_INSPECTION of theirs.
+
+    One location can hold a good part of all readings. They are joined month by month, so that
+    no task gets them all."""
+    last = inspections.groupBy(F.col("IDPEL").alias("LOCATION_CODE")).agg(F.max("WAKTU_PERIKSA").alias("LAST_INSPECTION"))
+    dated = readings.withColumn("READ_MONTH", F.trunc("READ_DATE", "month"))
+    months = dated.select("LOCATION_CODE", "READ_MONTH").distinct().join(locations, "LOCATION_CODE", "left_semi")
+    return dated.join(months.join(last, "LOCATION_CODE", "left"), ["LOCATION_CODE", "READ_MONTH"])
 
 
 def judge_locations(locations: DataFrame, readings: DataFrame, inspections: DataFrame) -> DataFrame:
     """The case of each of `locations` that has readings; a closed one has N_READINGS 0."""
-    own = readings.join(locations, "LOCATION_CODE", "left_semi").distinct()
-    last = inspections.groupBy(F.col("IDPEL").alias("LOCATION_CODE")).agg(F.max("WAKTU_PERIKSA").alias("LAST_INSPECTION"))
+    own = with_last_inspection(readings, locations, inspections)
     is_open = F.col("LAST_INSPECTION").isNull() | (F.col("READ_DATE") > F.col("LAST_INSPECTION"))
-    date = F.when(is_open, F.col("READ_DATE"))
-    # A reading can carry several anomalies at one time; each counts.
-    return own.join(last, "LOCATION_CODE", "left").groupBy("LOCATION_CODE").agg(
-        F.max("LAST_INSPECTION").alias("LAST_INSPECTION"), F.min(date).alias("OPEN_SINCE"), F.max(date).alias("LAST_READING"),
-        F.count(date).alias("N_READINGS"),
-        F.array_sort(F.collect_set(F.when(is_open & (F.col("CATEGORY") != ""), F.col("CATEGORY")))).alias("CATEGORIES"),
+    # Closed readings become one row a month. A reading can carry several anomalies at one time; each counts.
+    reading = [F.when(is_open, F.col(c)).alias(c) for c in readings.columns if c != "LOCATION_CODE"]
+    own = own.select("LOCATION_CODE", "READ_MONTH", "LAST_INSPECTION", *reading).distinct()
+    # Categories are listed only when few rows of a location are left.
+    by_category = own.groupBy("LOCATION_CODE", "CATEGORY").agg(
+        F.max("LAST_INSPECTION").alias("LAST_INSPECTION"), F.min("READ_DATE").alias("OPEN_SINCE"),
+        F.max("READ_DATE").alias("LAST_READING"), F.count("READ_DATE").alias("N_READINGS"),
+    )
+    return by_category.groupBy("LOCATION_CODE").agg(
+        F.max("LAST_INSPECTION").alias("LAST_INSPECTION"), F.min("OPEN_SINCE").alias("OPEN_SINCE"),
+        F.max("LAST_READING").alias("LAST_READING"), F.sum("N_READINGS").alias("N_READINGS"),
+        F.array_sort(F.collect_set(F.when(F.col("CATEGORY") != "", F.col("CATEGORY")))).alias("CATEGORIES"),
     )
 
 
@@ -51,10 +68,13 @@ def update_cases_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     flags = flags.select("LOCATION_CODE", "READ_DATE", "SUSPECT_NAME", "CATEGORY")
     visits = ingest_field_inspections(landed("INSPECTION")).select("ID_P2TL", "IDPEL", "WAKTU_PERIKSA", *FILE_ORDER)
     readings, seen = _log(flags, f"{path}/readings", batch_id), _log(visits, f"{path}/inspections", batch_id)
+    # What the batch brought is read from the logs, not worked out again.
+    brought = F.col("BATCH_ID") == batch_id
+    flagged, readings = readings.where(brought).select("LOCATION_CODE"), readings.drop("BATCH_ID")
+    updated, seen = seen.where(brought).select(F.col("ID_P2TL").alias("UPDATED")), seen.drop("BATCH_ID")
     # An update can move an inspection to another customer: all its customers are judged again.
-    updated = visits.select(F.col("ID_P2TL").alias("UPDATED"))
     moved = seen.join(updated, F.col("ID_P2TL").eqNullSafe(F.col("UPDATED")), "left_semi")
-    touched = flags.select("LOCATION_CODE").union(moved.select("IDPEL")).distinct()
+    touched = flagged.union(moved.select("IDPEL")).distinct()
     cases = judge_locations(touched, readings, last_per_key(seen, ["ID_P2TL"], FILE_ORDER))
     publish_partitions(cases.withColumn("BATCH_ID", F.lit(batch_id)), f"{path}/cases", ["BATCH_ID"])
 

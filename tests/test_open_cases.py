@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterwatch import jobs
 from meterwatch.sources.landing import read_landed
-from meterwatch.streaming.open_cases import compact_open_cases, read_open_cases, stream_open_cases
+from meterwatch.streaming.open_cases import compact_open_cases, read_open_cases, stream_open_cases, with_last_inspection
 from tests.conftest import data_dir
 
 
@@ -50,3 +50,23 @@ def test_worklist_does_not_depend_on_arrival(spark, scale):
     want = expected(spark, folder)
     assert worklist(spark, at("list")) == want
     assert compact_open_cases(spark, at("list")) and worklist(spark, at("list")) == want
+
+
+def test_readings_of_one_location_are_dealt_to_several_tasks(spark):
+    readings = spark.range(2400).select(
+        F.lit("A").alias("LOCATION_CODE"), F.expr("timestamp_ntz'2025-01-01' + make_interval(0, id % 24)").alias("READ_DATE"), F.col("id").alias("N")
+    )
+    locations = spark.createDataFrame([("A",)], "LOCATION_CODE string")
+    inspections = spark.sql("SELECT 'A' AS IDPEL, timestamp_ntz'2025-03-05' AS WAKTU_PERIKSA")
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in plain}
+    try:
+        for k, v in plain.items():
+            spark.conf.set(k, v)
+        joined = with_last_inspection(readings, locations, inspections)
+        tasks = [r["count"] for r in joined.groupBy(F.spark_partition_id().alias("TASK")).count().collect()]
+        assert joined.where("LAST_INSPECTION = timestamp_ntz'2025-03-05'").count() == sum(tasks) == 2400
+        assert max(tasks) < 1200
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
