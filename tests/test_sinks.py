@@ -90,3 +90,16 @@ def test_compaction_spreads_large_months(spark):
     counts = {str(r.MONTH): r.N_FILES for r in partition_file_counts(spark, dst).collect()}
     assert counts["202502"] == 1 and 1 < counts["202501"] <= 3
     assert read_table(spark, dst).count() == len(rows)
+
+
+def test_compaction_gives_each_month_a_task_of_its_own(spark):
+    base = tempfile.mkdtemp(prefix="compact-")
+    src, dst = os.path.join(base, "src"), os.path.join(base, "dst")
+    rows = [(f"2025{i % 12 + 1:02d}" if i % 13 else None, str(i), f"n{i}", "0") for i in range(1300)]
+    spark.createDataFrame(rows, SCHEMA).write.partitionBy("MONTH").parquet(src)
+    before = sorted(map(repr, read_table(spark, src).collect()))
+    compact_months(spark, src, dst)
+    assert sorted(map(repr, read_table(spark, dst).collect())) == before
+    files = glob.glob(os.path.join(dst, "MONTH=*", "*.parquet"))
+    tasks = {os.path.basename(f).split("-")[1] for f in files}  # part-TASK-...
+    assert len(files) == len(tasks) == 13
