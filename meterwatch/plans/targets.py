@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwatch.functions.status import is_finding
+from meterwatch.operators.materialize import materialize
 from meterwatch.operators.scalar import attach
 from meterwatch.vocab import CATEGORIES, category_column_name
 
@@ -91,7 +92,8 @@ def inspection_targets(readings: DataFrame, inspections: DataFrame, month: str)
 
     LOCATION_CODE, UNITUP (of the latest reading), RANK within the service unit, CHANCE,
     N_READINGS of the month. Only rows of `month` and earlier are used."""
-    known = location_history(readings.where(F.col("MONTH") <= month), inspections.where(F.col("MONTH") <= month))
+    # Training passes over the examples many times, and the month is scored from the same rows.
+    known = materialize(location_history(readings.where(F.col("MONTH") <= month), inspections.where(F.col("MONTH") <= month)))
     model = learn(examples(known))
     waiting = known.where((F.col("MONTH") == month) & (F.col("READINGS") > 0) & (F.col("VISITS_SO_FAR") == 0))
     scored = with_chance(waiting.select("LOCATION_CODE", "UNITUP", F.col("READINGS").alias("N_READINGS"), "SO_FAR.*"), model)

@@ -57,3 +57,16 @@ def test_every_unit_gets_its_own_ranking(spark):
     for unit in {r["UNITUP"] for r in rows}:
         own = sorted((r["RANK"], -r["CHANCE"]) for r in rows if r["UNITUP"] == unit)
         assert [r for r, _ in own] == list(range(1, len(own) + 1)) and own == sorted(own, key=lambda x: x[1])
+
+
+def test_readings_are_worked_through_once(spark, town):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    readings, inspections = town
+    assert targets.inspection_targets(readings.mapInArrow(counted, readings.schema), inspections, MONTHS[-1]).count() >= 0
+    assert seen.value == readings.count()
