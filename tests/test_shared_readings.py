@@ -7,7 +7,7 @@ from meterwatch.plans.warehouse import Facts
 from tests.conftest import data_dir
 
 
-@pytest.mark.parametrize("report", [jobs.feature_importance])
+@pytest.mark.parametrize("report", [jobs.feature_importance, jobs.executive_charts])
 def test_readings_are_worked_out_once(spark, monkeypatch, report):
     seen = spark.sparkContext.accumulator(0)
 
