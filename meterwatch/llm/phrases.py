@@ -5,15 +5,16 @@ over those bytes gives the fingerprint of any run of words from two of its value
 numpy hashes all runs of one length in a few array operations.
 
 Only runs that may be frequent travel. One pass for each length counts the runs whose
-shorter parts are frequent; a last pass adds a pointer to one occurrence of the frequent
-ones. A fixed-size bit filter carries what was frequent from pass to pass; it lets some
-rare runs through but stops no frequent one. The text of a phrase is read at its pointer,
-and only for frequent phrases.
+shorter parts are frequent, and notes one document that holds each. A fixed-size bit filter
+carries what was frequent from pass to pass; it lets some rare runs through but stops no
+frequent one. The text of a phrase is read in the noted document, and only for frequent
+phrases.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,8 @@ LONGEST = 4
 #: Language of documents that name none.
 NO_LANGUAGE = "und"
 #: Text bytes hashed at once, and runs held before they are summed up and passed on.
-BLOCK_BYTES, BLOCK_RUNS, BLOCK_PLACES = 1_000_000, 4_000_000, 500_000
-#: Bits that tell which documents hold a wanted place; a table of 16,384 rows.
+BLOCK_BYTES, BLOCK_RUNS = 1_000_000, 4_000_000
+#: Bits that tell which documents hold a wanted phrase; a table of 16,384 rows.
 DOC_BITS = 20
 
 _BLANKS, _BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
@@ -105,8 +106,6 @@ class Words:
         place = np.flatnonzero(closing)
         self.text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), place, "right")
         self.piece = np.cumsum(kind == 2)[place] - (kind[place] == 2)
-        first = np.searchsorted(self.text, np.arange(len(texts)))
-        self.offset = self.start[np.minimum(first, max(len(self.start) - 1, 0))] if len(self.start) else np.zeros(len(texts), np.int64)
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:
@@ -136,51 +135,22 @@ def _runs(words: Words, prints: Fingerprints, seeds: np.ndarray, n: int) -> tupl
 
 
 def _counts(n: int, known=None) -> Callable:
-    """How often each run of `n` words occurs whose two runs of n - 1 words may be frequent."""
+    """How often each run of `n` words occurs whose two runs of n - 1 words may be frequent, and a document with it.
 
-    def summed(found: list[np.ndarray]) -> pa.RecordBatch:
-        runs, times = np.unique(np.concatenate(found), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(times)], names=["run", "times"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, held = [], 0
-        for _, seeds, texts in _blocks(batches):
-            words = Words(texts)
-            prints = Fingerprints(words.data)
-            values, inside = _runs(words, prints, seeds, n)
-            if known is not None:
-                frequent = may_hold(known.value, _runs(words, prints, seeds, n - 1)[0])
-                inside &= frequent[: len(inside)] & frequent[1 : len(inside) + 1]
-            found.append(values[inside])
-            held += len(found[-1])
-            if held >= BLOCK_RUNS:
-                yield summed(found)
-                found, held = [], 0
-        if found:
-            yield summed(found)
-
-    return run
-
-
-_PLACES = ["run", "sum", "doc", "at", "size", "times"]
-
-
-def _places(known) -> Callable:
-    """All runs of up to LONGEST words that may be frequent: fingerprints, one place and count.
-
-    The run of no words stands for the language itself; it occurs as often as there are words.
+    The first pass also counts the run of no words, which stands for the language itself:
+    it occurs as often as there are words.
     """
 
-    def summed(found: list[list[np.ndarray]]) -> list[np.ndarray]:
-        run, check, doc, at, size, times = (np.concatenate(c) for c in zip(*found, strict=True))
+    def summed(found: list[list[np.ndarray]]) -> pa.RecordBatch:
+        run, check, doc, times = (np.concatenate(c) for c in zip(*found, strict=True))
+        found.clear()
         order = np.argsort(run)
         run, check = run[order], check[order]
         first = np.flatnonzero(np.concatenate([[True], (run[1:] != run[:-1]) | (check[1:] != check[:-1])]))
-        return [run[first], check[first], *(c[order][first] for c in (doc, at, size)), np.add.reduceat(times[order], first)]
-
-    def rows(found: list[np.ndarray]) -> pa.RecordBatch:
-        run, check, *rest = found
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (run.view(np.int64), check.astype(np.int32), *rest)], names=_PLACES)
+        doc, times = np.minimum.reduceat(doc[order], first), np.add.reduceat(times[order], first, dtype=np.int64)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in (run[first].view(np.int64), check[first], doc, times)], names=["run", "sum", "doc", "times"]
+        )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
@@ -189,49 +159,58 @@ def _places(known) -> Callable:
             if not len(words.end):
                 continue
             prints = Fingerprints(words.data)
-            per_text = np.bincount(words.text, minlength=len(texts))
-            none = np.zeros(len(texts), np.int64)
-            found.append([_scramble(seeds), none.view(np.uint64), docs, none.astype(np.int32), none.astype(np.int32), per_text])
-            for n in range(1, LONGEST + 1):
-                values, inside = _runs(words, prints, seeds, n)
-                i = np.flatnonzero(inside & may_hold(known.value, values))
-                start, end, text = words.start[i], words.end[i + n - 1], words.text[i]
-                found.append([
-                    values[i], prints.checks(start, end), docs[text], (start - words.offset[text]).astype(np.int32),
-                    (end - start).astype(np.int32), np.ones(len(i), np.int64),
-                ])
+            if n == 1:
+                per_text = np.bincount(words.text, minlength=len(texts)).astype(np.int32)
+                full = per_text > 0
+                found.append([_scramble(seeds[full]), np.zeros(full.sum(), np.int32), docs[full], per_text[full]])
+            values, inside = _runs(words, prints, seeds, n)
+            if known is not None:
+                frequent = may_hold(known.value, _runs(words, prints, seeds, n - 1)[0])
+                inside &= frequent[: len(inside)] & frequent[1 : len(inside) + 1]
+            i = np.flatnonzero(inside)
+            if len(i):
+                checks = prints.checks(words.start[i], words.end[i + n - 1]).astype(np.int32)
+                found.append([values[i], checks, docs[words.text[i]], np.ones(len(i), np.int32)])
                 held += len(i)
-            if held >= BLOCK_PLACES:
-                found, held = [summed(found)], 0
-                if len(found[0][0]) >= BLOCK_PLACES:
-                    yield rows(found.pop())
+            if held >= BLOCK_RUNS:
+                yield summed(found)
+                held = 0
         if found:
-            yield rows(summed(found))
+            yield summed(found)
 
     return run
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The phrases at the given places of a text, kept if the text there has their fingerprint."""
+    """The phrases of the wanted runs of each text, once for each text that has them."""
+    within = lambda runs, rows: _scramble(runs + rows.astype(np.uint64) * np.uint64(_BASE))
     for batch in batches:
-        runs, checks, langs, phrases = [], [], [], []
-        for lang, text, places in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            data = b" ".join((text or "").encode().translate(_TO_WORDS).split())
-            prints = Fingerprints(np.frombuffer(data, np.uint8))
-            start = np.array([p["at"] for p in places])
-            end = np.minimum(start + [p["size"] for p in places], len(data))
-            start = np.minimum(start, end)
-            values = _scramble(prints.of(start, end) + np.uint64(xxhash.xxh3_64_intdigest(lang))).view(np.int64)
-            same = (values == [p["run"] for p in places]) & (prints.checks(start, end).astype(np.int64) == [p["sum"] for p in places])
-            for i in np.flatnonzero(same).tolist():
-                runs.append(places[i]["run"])
-                checks.append(places[i]["sum"])
-                langs.append(lang)
-                phrases.append(data[start[i] : end[i]].decode())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(runs, pa.int64()), pa.array(checks, pa.int32()), pa.array(langs, pa.string()), pa.array(phrases, pa.string())],
-            names=["run", "sum", "lang", "phrase"],
-        )
+        lang, text, runs = batch.columns
+        rows = np.arange(batch.num_rows)
+        wanted = np.sort(within(runs.flatten().to_numpy().view(np.uint64), np.repeat(rows, runs.value_lengths().to_numpy())))
+        numbered = pa.RecordBatch.from_arrays([pa.array(rows), lang, text], names=["row", "lang", "text"])
+        found = []
+        for docs, seeds, texts in _blocks([numbered]):
+            words = Words(texts)
+            prints = Fingerprints(words.data)
+            for n in range(LONGEST + 1):
+                if n:
+                    values, inside = _runs(words, prints, seeds, n)
+                    of = docs[words.text[: len(values)]]
+                else:
+                    values, inside, of = _scramble(seeds), np.ones(len(docs), bool), docs
+                keys = within(values, of)
+                inside &= wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys
+                i = np.flatnonzero(inside)
+                i = i[np.unique(keys[i], return_index=True)[1]]
+                start, end = (words.start[i], words.end[i + n - 1]) if n else (np.zeros(len(i), int), np.zeros(len(i), int))
+                phrases = [words.data[a:b].tobytes().decode() for a, b in zip(start.tolist(), end.tolist(), strict=True)]
+                found.append(pa.RecordBatch.from_arrays(
+                    [pa.array(values[i].view(np.int64)), pa.array(prints.checks(start, end).astype(np.int32)),
+                     lang.take(pa.array(of[i])), pa.array(phrases, pa.string())],
+                    names=["run", "sum", "lang", "phrase"],
+                ))
+        yield from found
 
 
 def frequent_phrases(df: DataFrame, least: int, text_column: str = "text", lang_column: str = "lang", id_column: str = "doc_id") -> DataFrame:
@@ -244,28 +223,26 @@ def frequent_phrases(df: DataFrame, least: int, text_column: str = "text", lang_
     """
     spark = df.sparkSession
     text, lang = F.coalesce(F.col(f"`{text_column}`"), F.lit("")), F.coalesce(F.col(f"`{lang_column}`"), F.lit(NO_LANGUAGE))
-    docs = df.select(F.xxhash64(f"`{id_column}`", text).alias("doc"), lang.alias("lang"), text.alias("text"))
+    # Documents that share a key are all read.
+    key = F.shiftright(F.xxhash64(f"`{id_column}`", text), 32).cast("int")
+    docs = df.select(key.alias("doc"), lang.alias("lang"), text.alias("text"))
 
-    known, shared = None, None
+    shared, found = None, []
     for n in range(1, LONGEST + 1):
-        counts = docs.mapInArrow(_counts(n, shared), "run long, times long").groupBy("run").agg(F.sum("times").alias("times"))
-        frequent = filter_of(counts.where(F.col("times") >= least), "run")
-        known = frequent if known is None else known | frequent
-        shared = spark.sparkContext.broadcast(known)
-    places = docs.mapInArrow(_places(shared), "run long, sum int, doc long, at int, size int, times long")
-    frequent = stored(
-        places.groupBy("run", "sum").agg(F.sum("times").alias("times"), F.min(F.struct("doc", "at", "size")).alias("place"))
-        .where(F.col("times") >= least).select("run", "sum", "times", "place.*"),
-        "frequent-runs",
-    )
-    wanted = frequent.groupBy("doc").agg(F.collect_list(F.struct("run", "sum", "at", "size")).alias("places"))
-    # Most documents hold no wanted place; they drop out before any text moves.
+        counts = docs.mapInArrow(_counts(n, shared), "run long, sum int, doc int, times long")
+        counts = counts.groupBy("run", "sum").agg(F.sum("times").alias("times"), F.min("doc").alias("doc"))
+        found.append(stored(counts.where(F.col("times") >= least), "frequent-runs"))
+        if n < LONGEST:
+            shared = spark.sparkContext.broadcast(filter_of(found[-1], "run"))
+    frequent = reduce(DataFrame.unionByName, found)
+    wanted = frequent.groupBy("doc").agg(F.collect_list("run").alias("runs"))
+    # Most documents hold no wanted phrase; they drop out before any text moves.
     bit = F.pmod("doc", F.lit(1 << DOC_BITS))
     flag = F.expr(f"shiftleft(1L, cast(pmod(doc, {1 << DOC_BITS}) & 63 as int))")
     held = frequent.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(flag).alias("bits"))
     near = docs.withColumn("word", F.shiftright(bit, 6)).join(F.broadcast(held), "word").where(F.col("bits").bitwiseAND(flag) != 0)
-    read = near.join(wanted, "doc").select("lang", "text", "places").mapInArrow(_read, "run long, sum int, lang string, phrase string")
-    return read.distinct().join(frequent, ["run", "sum"]).select(
+    read = near.join(wanted, "doc").select("lang", "text", "runs").mapInArrow(_read, "run long, sum int, lang string, phrase string")
+    return read.distinct().join(frequent.drop("doc"), ["run", "sum"]).select(
         "lang", "phrase", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))).alias("words"), "times"
     )
 

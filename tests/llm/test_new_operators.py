@@ -6,11 +6,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from meterwatch.llm.eigen import leading_eigenpairs
 from meterwatch.llm.licences import BASE_PHRASES, evaluate, scan_licences
-from meterwatch.llm.phrases import collocations, frequent_phrases
+from meterwatch.llm.phrases import _counts, collocations, frequent_phrases
 from meterwatch.llm.whitening import whiten
 
 _random = random.Random(3)
@@ -49,6 +50,14 @@ def test_phrases_equal_brute_force(spark):
     assert collocations(frequent_phrases(df.limit(0), least=5), top=9).count() == 0
 
 
+def test_counting_runs_also_finds_a_document_with_each():
+    docs = pa.RecordBatch.from_pydict({
+        "doc": pa.array([7, 3, 5], pa.int32()), "lang": ["en", "en", "en"], "text": ["deep sea. deep sea", "Deep sea", "new deep"],
+    })
+    pairs = [row for batch in _counts(2)(iter([docs])) for row in batch.to_pylist()]
+    assert sorted((row["doc"], row["times"]) for row in pairs) == [(3, 3), (5, 1)]
+
+
 @pytest.mark.parametrize("size", [1, 2, 7, 40])
 def test_eigenpairs(size):
     random_rows = np.random.default_rng(size).standard_normal((size + 3, size))
