@@ -1,6 +1,7 @@
 """Corpus jobs on small made-up rows, odd ones included, against plain Python versions."""
 
 import hashlib
+import json
 import os
 import random
 import re
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from meterwatch.llm import chat, decontamination, personal_data, web_archive
+from meterwatch.llm import chat, decontamination, personal_data, token_counts, web_archive
 from meterwatch.llm.line_dedup import remove_repeated_lines
 from meterwatch.llm.mixing import mix
 from meterwatch.llm.near_duplicates import near_duplicates
@@ -165,6 +166,29 @@ def test_token_cache_encodes_only_misses(spark, docs, scratch_dir):
     assert count_tokens(docs, path, cache).count() == docs.count() and spark.read.parquet(cache).count() == stored
 
 
+def test_a_word_met_again_is_not_encoded_again():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    from tokenizers import Tokenizer
+
+    tokenizer, encoded = Tokenizer.from_file(path), []
+    whole = lambda texts: [len(tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
+    count = token_counts.word_by_word(lambda words: encoded.extend(words) or whole(words))
+    # Made up: all that could join or part words, special strings among them.
+    parts = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u200b\u0301'stlΣσAé1२한.<|>", "<|endoftext|>", "'ll", " \u0301", "\n'"]
+    texts = ["", *("".join(_random.choices(parts, k=20)) for _ in range(3_000))]
+    assert count(texts) == whole(texts)
+    assert len(encoded) == len(set(encoded)) and count(texts[::-1]) == whole(texts)[::-1] and len(encoded) == len(set(encoded))
+
+
+def test_only_tokenizers_that_part_words_count_by_word():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        spec = json.load(f)
+    assert token_counts.counts_by_word(spec)
+    spaced = {**spec["added_tokens"][0], "content": "end of text"}
+    for other in ({"pre_tokenizer": None}, {"pre_tokenizer": {"type": "ByteLevel"}}, {"normalizer": {"type": "Prepend", "prepend": "_"}}, {"added_tokens": [spaced]}):
+        assert not token_counts.counts_by_word({**spec, **other})
+
+
 def test_archive_round_trip(spark, scratch_dir):
     large = "é" * 100_000 + "\r\n\r\nWARC/1.1\r\n"  # made up: longer than a segment, with a forged record start
     pages = [(1, "http://a", "<p>x"), (2, "http://b", "<p>x"), (3, None, None), (4, "u", large), (None, "v", "<p>y"), (2, "http://b", "<p>x")]
