@@ -11,6 +11,7 @@ from meterwatch.functions import (
     normalize_id,
     normalize_month,
     parse_coordinate,
+    parse_coordinates,
 )
 from meterwatch.functions.categories import category_member
 from meterwatch.functions.months import month_from_period_name, month_label, months_back
@@ -93,3 +94,9 @@ def test_fix_pair(spark):
     lat, lon = fix_pair(F.col("x"), F.col("y"))
     rows = df.select(lat.alias("lat"), lon.alias("lon")).collect()
     assert [tuple(r) for r in rows] == [(-5.3452819, 105.3523432), (-5.3, 105.2), (None, None), (None, None)]
+
+
+def test_coordinate_parsing_is_short_enough_to_be_compiled(spark):
+    df = parse_coordinates(spark.range(1).selectExpr("string(id) AS x", "string(id) AS y"), {"a": "x", "b": "y"})
+    code = df._jdf.queryExecution().debug().codegenToSeq()
+    assert code.size() and all(code.apply(i)._3().maxMethodCodeSize() < 8000 for i in range(code.size()))  # the JVM's limit
