@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,22 @@ def test_resume_skips_done_and_sets_failed_aside(spark):
     assert final[("B", "202501")] == ("DONE", 5)
 
 
+def test_datasets_load_side_by_side_and_their_months_in_order(spark):
+    progress = os.path.join(tempfile.mkdtemp(prefix="progress-"), "p")
+    together, calls = threading.Barrier(2, timeout=60), []
+
+    def work(dataset, month):
+        calls.append((dataset, month))
+        if month == "202501":
+            together.wait()  # passes only when both datasets are being loaded
+        return 1
+
+    groups = [("A", "202501"), ("A", "202502"), ("A", "202503"), ("B", "202501"), ("B", "202502")]
+    rows = run_groups(spark, groups, work, progress, side_by_side=True).collect()
+    assert {(r.DATASET, r.MONTH, r.STATUS) for r in rows} == {(*g, "DONE") for g in groups}
+    assert [[g for g in calls if g[0] == d] for d in "AB"] == [groups[:3], groups[3:]]
+
+
 def test_registry_rows_match_the_facts(spark):
     path = data_dir("sf0.01")
     f = Facts(spark, path)

@@ -8,6 +8,7 @@ from meterwatch.plans.facts import (
     build_suspect_detail,
     ingest_billing_postpaid,
     ingest_meter_readings,
+    nearest_snapshots,
 )
 from meterwatch.sources.schemas import BILLING_POSTPAID, LOCATION_SOURCES, METER_READINGS
 
@@ -89,3 +90,10 @@ def test_postpaid_fact_rules(spark):
     assert (march.LATITUDE, march.LONGITUDE) == (-5.3, 105.2)
     dec = fact[("520000000001", "202512")]
     assert (dec.LATITUDE, dec.LONGITUDE) == (-5.45, 105.25)
+
+
+def test_only_the_snapshots_nearest_to_the_months_are_kept(spark):
+    master = spark.createDataFrame([("202501", "1"), ("202504", "1"), ("202508", "2")], "MONTH string, IDPEL string")
+    months = spark.createDataFrame([("202503",), ("202505",), (None,)], "MONTH string")
+    assert [r.MONTH for r in nearest_snapshots(master, months).collect()] == ["202504"]
+    assert nearest_snapshots(master, months.where("MONTH IS NULL")).collect() == []
